@@ -257,3 +257,34 @@ def migrate_catalogue_job(spark: SparkSession, root: str, links: dict[str, tuple
     for name, (link, fk) in (links or {}).items():
         store.write(rewrite_links(link, fk, xwalk, as_of), name)
     return written.select(*CATALOGUE_COLS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+CONCEPT_FILTER_SQL = """
+SELECT rxcui, rxaui, sab, tty, str FROM vocab_concepts
+WHERE sab = 'RXNORM' AND tty IN ('BN', 'IN') AND str NOT LIKE '%,%'
+"""
+
+RELATED_CONCEPTS_SQL = """
+SELECT e.rxcui1 AS seed_rxcui, e.rela, e.rxcui2 AS target_rxcui, c.rxaui AS target_rxaui, c.tty AS target_tty,
+       c.str AS target_str
+FROM vocab_edges e JOIN vocab_concepts c ON c.rxcui = e.rxcui2
+WHERE e.rela IN ('has_tradename', 'precise_ingredient_of') AND c.sab = 'RXNORM' AND c.tty IN ('SY', 'TMSY', 'PIN', 'IN')
+  AND e.rxcui1 IN (SELECT rxcui FROM vocab_concepts WHERE sab = 'RXNORM' AND tty = 'BN')
+"""
+
+BRAND_INGREDIENT_LISTS_SQL = """
+WITH b AS (SELECT DISTINCT rxcui FROM vocab_concepts WHERE sab = 'RXNORM' AND tty = 'BN' AND str NOT LIKE '%,%'),
+i AS (SELECT DISTINCT b.rxcui, c.str FROM b JOIN vocab_edges e ON e.rxcui1 = b.rxcui AND e.rela = 'has_tradename'
+      JOIN vocab_concepts c ON c.rxcui = e.rxcui2 AND c.sab = 'RXNORM' AND c.tty = 'IN' WHERE c.str IS NOT NULL),
+g AS (SELECT rxcui, string_agg(str, ', ' ORDER BY str COLLATE C) AS full_list, count(*) AS n FROM i GROUP BY rxcui)
+SELECT rxcui, substr(full_list, 1, 884) AS generic_name, n AS ingredient_count, length(full_list) > 884 AS truncated FROM g
+"""
+
+MATCH_KEYS_SQL = """
+SELECT id,
+  translate(name, ' –/%-''".()+,#!;@&*:=', '') AS name_key,
+  translate(generic_name, ' –/%-''".()+,#!;@&*:=', '') AS generic_key
+FROM legacy_products
+"""

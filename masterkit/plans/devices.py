@@ -244,3 +244,26 @@ def parse_bool_job(spark: SparkSession, root: str) -> DataFrame:
 def unescape_html_job(spark: SparkSession, root: str) -> DataFrame:
     rec = source(spark, root, "device_records")
     return rec.select("record_key", *[unescape_html(c).alias(c) for c in ("device_description", "company_name", "brand_name")])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+PRIMARY_ID_AUDIT_SQL = """
+WITH p AS (SELECT record_key, source_file,
+                  list_filter(identifiers, lambda x: lower(x.device_id_type) = 'primary') AS prim FROM device_records)
+SELECT record_key, source_file, len(prim) AS primary_count, list_transform(prim, lambda x: x.device_id) AS primary_ids,
+       prim[1].device_id AS chosen_primarydi
+FROM p WHERE len(prim) <> 1
+"""
+
+DEVICE_FLAGS_SQL = """
+SELECT record_key, CASE WHEN rx IS NULL THEN NULL ELSE lower(rx) = 'true' END AS rx,
+       CASE WHEN otc IS NULL THEN NULL ELSE lower(otc) = 'true' END AS otc
+FROM device_records
+"""
+
+PART_ORDER_SQL = """
+WITH f AS (SELECT source_file, CAST(regexp_extract(source_file, '.*Part([0-9]+)', 1) AS INT) AS part_number,
+                  count(*) AS devices FROM device_records GROUP BY 1)
+SELECT source_file, part_number, row_number() OVER (ORDER BY part_number, source_file) AS rank, devices FROM f
+"""

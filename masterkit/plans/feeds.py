@@ -112,3 +112,38 @@ def mark_files_imported_job(spark: SparkSession, root: str, environment: str = "
 
 def classify_feed_files_job(spark: SparkSession, root: str) -> DataFrame:
     return classify_files(source(spark, root, "feed_ledger"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+HIGH_WATER_MARK_SQL = """
+SELECT period, environment, coalesce(max(CASE WHEN imported THEN id END), 0) AS high_water_id
+FROM feed_ledger GROUP BY period, environment
+"""
+
+FEED_PERIODS_SQL = """
+SELECT url, regexp_extract(url, '[^/]*$') AS file_name,
+       CASE WHEN lower(regexp_extract(url, '[^/]*$')) LIKE '%weekly%' THEN 'w'
+            WHEN lower(regexp_extract(url, '[^/]*$')) LIKE '%deactivated%' THEN 'x' ELSE 'm' END AS period
+FROM (SELECT DISTINCT url FROM feed_ledger)
+"""
+
+PENDING_FILES_SQL = """
+WITH m AS (SELECT period, environment, coalesce(max(CASE WHEN imported THEN id END), 0) AS hw
+           FROM feed_ledger GROUP BY 1, 2),
+c AS (SELECT l.*, l.id > m.hw AS cand FROM feed_ledger l JOIN m USING (period, environment) WHERE NOT l.imported),
+r AS (SELECT *, row_number() OVER (PARTITION BY period, environment, cand ORDER BY created_at DESC, id DESC) AS rn,
+             count(*) OVER (PARTITION BY period, environment, cand) AS n FROM c)
+SELECT id, url, period, environment,
+       CASE WHEN cand AND rn <= 6 THEN least(n, 6) - rn + 1 END AS position, NOT (cand AND rn <= 6) AS passed_over
+FROM r
+"""
+
+LATEST_PENDING_MONTHLY_SQL = """
+WITH m AS (SELECT environment, coalesce(max(CASE WHEN imported THEN id END), 0) AS hw
+           FROM feed_ledger WHERE period = 'm' GROUP BY 1),
+c AS (SELECT l.* FROM feed_ledger l JOIN m USING (environment) WHERE l.period = 'm' AND NOT l.imported AND l.id > m.hw)
+SELECT environment, arg_max(id, (created_at, id)) AS id, arg_max(url, (created_at, id)) AS url,
+       arg_max(created_at, (created_at, id)) AS created_at
+FROM c GROUP BY environment
+"""

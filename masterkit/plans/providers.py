@@ -289,3 +289,19 @@ def conform_to_schema_job(spark: SparkSession, root: str) -> DataFrame:
     run_store(spark, "conform_to_schema").write(rejects, "provider_rejects")
     return conformed.select("npi", "entity_type_code", "provider_last_name_legal_name", "provider_enumeration_date",
                             "source_url", "row_number")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+# Text read as a number, truncated toward zero (DuckDB's DECIMAL(38,18) parse mirrors the Spark expression).
+ORGANISATIONS_EXCLUDED_SQL = """
+SELECT npi, source_url, row_number, entity_type_code FROM provider_feed
+WHERE CAST(trunc(TRY_CAST(trim(entity_type_code) AS DECIMAL(38,18))) AS BIGINT) IS DISTINCT FROM 2
+"""
+
+DEACTIVATION_FLAGS_SQL = """
+SELECT npi, source_url, row_number,
+       (NOT regexp_matches(coalesce(npi_deactivation_date, ''), '^\\s*$'))
+       AND (npi_reactivation_date IS NULL OR regexp_matches(npi_reactivation_date, '^\\s*$')) AS is_deactivation
+FROM provider_feed
+"""
