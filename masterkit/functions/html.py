@@ -12,6 +12,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from masterkit.session import ship_with_tasks
 
@@ -21,7 +22,7 @@ def _unescape_series(s: pd.Series) -> pd.Series:
 
 
 ship_with_tasks(__name__)
-_unescape_udf = F.pandas_udf(_unescape_series, "string")
+_unescape_udf = F.pandas_udf(_unescape_series, T.StringType())
 
 
 def unescape_html(c) -> Column:

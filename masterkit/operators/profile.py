@@ -8,6 +8,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from masterkit.session import ship_with_tasks
 
@@ -106,7 +107,10 @@ def _undecodable(values: pd.Series) -> pd.DataFrame:
 
 
 ship_with_tasks(__name__)
-_undecodable_udf = F.pandas_udf(_undecodable, "byte_positions array<int>, bad_bytes array<string>")
+_undecodable_udf = F.pandas_udf(
+    _undecodable,
+    T.StructType([T.StructField("byte_positions", T.ArrayType(T.IntegerType())), T.StructField("bad_bytes", T.ArrayType(T.StringType()))]),
+)
 
 
 def audit_encoding(lines: DataFrame, file_col: str = "file", value_col: str = "value") -> tuple[DataFrame, DataFrame]:
