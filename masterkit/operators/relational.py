@@ -100,12 +100,18 @@ def concat_distinct(
 
 
 def lowest_per_key(df: DataFrame, key: Column, values: list[str], count_col: str = "_matches") -> DataFrame:
-    """Per key, the lowest ``values`` tuple in plain text order, and the number of rows; NULL keys are dropped."""
+    """Per key, the lowest ``values`` tuple in plain text order (a NULL sorts after any text), and the number of rows.
+
+    NULL keys are dropped. ``_low`` is a struct of ``values``.
+    """
+    ordered = F.struct(*[x for v in values for x in (F.col(v).isNull().alias(f"_null_{v}"), F.col(v).alias(v))])
+    low = F.min(ordered)
     return (
         df.select(key.alias("_lk"), *values)
         .where(F.col("_lk").isNotNull())
         .groupBy("_lk")
-        .agg(F.min(F.struct(*values)).alias("_low"), F.count(F.lit(1)).alias(count_col))
+        .agg(low.alias("_ordered"), F.count(F.lit(1)).alias(count_col))
+        .select("_lk", F.struct(*[F.col(f"_ordered.{v}").alias(v) for v in values]).alias("_low"), count_col)
     )
 
 
