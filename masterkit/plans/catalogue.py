@@ -288,3 +288,25 @@ SELECT id,
   translate(generic_name, ' –/%-''".()+,#!;@&*:=', '') AS generic_key
 FROM legacy_products
 """
+
+
+def catalogue_count_guard_job(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of the migration targets before and after one migration into a fresh store; a second migration is refused."""
+    store = run_store(spark, "catalogue_count_guard")
+
+    def counts(stage: str) -> DataFrame:
+        tables = {n: store.read(n) if store.exists(n) else spark.range(0) for n in MIGRATION_TARGETS}
+        return count_guard(tables).withColumn("stage", F.lit(stage))
+
+    before = store.write(counts("before"), "guard_before")
+    ensure_empty(before)
+    legacy, catalogue, crosswalk = _migration(spark, root)
+    store.write(catalogue, "products")
+    store.write(crosswalk.select("new_id", "old_id"), "products_to_product")
+    after = store.write(counts("after"), "guard_after")
+    try:
+        ensure_empty(after)
+        allowed = True
+    except RuntimeError:
+        allowed = False
+    return before.unionByName(after).withColumn("migration_allowed", F.when(F.col("stage") == "before", F.lit(True)).otherwise(F.lit(allowed)))

@@ -39,14 +39,20 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 
-    def path(self, name: str) -> str:
+    def has_version(self, name: str, version: str) -> bool:
+        return f"v={version}" in self._versions(name)
+
+    def path(self, name: str, before: str | None = None) -> str:
+        """Folder of the newest complete version (or the newest one older than ``before``)."""
         versions = self._versions(name)
+        if before is not None:
+            versions = [v for v in versions if v < f"v={before}"]
         if not versions:
             raise FileNotFoundError(f"table {name!r} has no version under {self.root}")
         return f"{self.root}/{name}/{versions[-1]}"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, before: str | None = None) -> DataFrame:
+        return self.spark.read.parquet(self.path(name, before))
 
     def write(self, df: DataFrame, name: str, version: str | None = None) -> DataFrame:
         """Write ``df`` as the newest version of ``name`` and return a scan of what was written."""
