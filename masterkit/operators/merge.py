@@ -37,6 +37,8 @@ def merge_by_key(
     order_col: str = "_seq",
     id_col: str = "id",
     insert_from_patches: bool = False,
+    source: DataFrame | None = None,
+    patch_flag: str | None = None,
 ) -> DataFrame:
     """The next state of ``target`` after upserts and patches, applied in ``order_col`` order per key.
 
@@ -48,7 +50,8 @@ def merge_by_key(
       upsert, and ``created_at = as_of``. ``updated_at`` becomes ``as_of`` only when a value changed or the row is new.
 
     ``order_col`` must be comparable (a number or a struct) and present in both source frames. Rows with a NULL key
-    are never applied.
+    are never applied. Instead of two frames, one ``source`` frame can carry both kinds, with the boolean column
+    ``patch_flag`` marking patches; it is then scanned once.
     """
     patch_cols = patch_cols or []
     tcols = target.columns
@@ -56,7 +59,7 @@ def merge_by_key(
     u_type = _struct_type(target, data_cols)
     p_type = _struct_type(target, patch_cols) if patch_cols else None
     o_type = None
-    for src in (upserts, patches):
+    for src in (upserts, patches, source):
         if src is not None:
             o_type = src.schema[order_col].dataType
     null = F.lit(None)
@@ -90,6 +93,19 @@ def merge_by_key(
                 F.struct(*[F.col(c) for c in patch_cols]).cast(p_type).alias("_p"), F.col(order_col).alias("_po"),
             )
         )
+    if source is not None:
+        src = source.where(F.col(key).isNotNull())
+        is_patch = F.col(patch_flag) if patch_flag else F.lit(False)
+        order = F.col(order_col)
+        parts.append(
+            src.select(
+                F.col(key).cast(target.schema[key].dataType).alias("_key"), null.cast(t_type).alias("_t"),
+                F.when(~is_patch, F.struct(*[F.col(c) for c in data_cols]).cast(u_type)).alias("_u"),
+                F.when(~is_patch, order).alias("_uo"), F.when(~is_patch, order).alias("_first"),
+                *([F.when(is_patch, F.struct(*[F.col(c) for c in patch_cols]).cast(p_type)).alias("_p"),
+                   F.when(is_patch, order).alias("_po")] if p_type is not None else []),
+            )
+        )
     stacked = reduce(lambda a, b: a.unionByName(b), parts)
     aggs = [
         F.first("_t", ignorenulls=True).alias("_t"),

@@ -112,10 +112,11 @@ def _seq(kind: int | None = None):
 
 def load_providers(registry: DataFrame, ordered: DataFrame, as_of: str) -> DataFrame:
     """Apply cleaned, ordered feed rows to the registry; see the module docstring for the rules."""
-    ups = ordered.where(~F.col("is_deactivation")).withColumn("_seq", _seq(0))
-    deacts = ordered.where(F.col("is_deactivation")).withColumn("_seq", _seq(1))
+    kind = F.when(F.col("is_deactivation"), 1).otherwise(0)
+    rows = ordered.withColumn("_seq", F.struct(F.col("_file_order").alias("file"), kind.alias("kind"), F.col("row_number").alias("row")))
     return merge_by_key(
-        registry, "npi", REGISTRY_DATA_COLS, as_of, upserts=ups, patches=deacts, patch_cols=DATE_COLS, order_col="_seq"
+        registry, "npi", REGISTRY_DATA_COLS, as_of, patch_cols=DATE_COLS, order_col="_seq", source=rows,
+        patch_flag="is_deactivation",
     )
 
 
