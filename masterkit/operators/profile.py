@@ -23,7 +23,9 @@ INT_LIMIT = 2147483647
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: all_null, is_numeric, is_whole, max_value, max_length, date_like, in schema order.
 
-    Values are a column's non-NULL, non-empty text; number tests trim surrounding whitespace.
+    Values are a column's non-NULL, non-empty text; number tests trim surrounding whitespace. Four more columns say
+    whether a narrower Spark type would keep the text exactly: ``canonical_integers`` (no leading zeros, signs or
+    exponents), ``plain_decimals`` (digits with an optional fraction), ``integer_digits`` and ``max_scale``.
     """
     aggs: list[Column] = []
     names = df.columns
@@ -37,6 +39,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
         date_like = F.lit(False)
         for p in _DATE_LIKE:
             date_like = date_like | value.rlike(p)
+        canonical_int = trimmed.rlike(r"^-?(0|[1-9][0-9]*)$")
+        plain_decimal = trimmed.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?$")
+        int_part = F.regexp_extract(trimmed, r"^-?([0-9]+)", 1)
+        frac_part = F.regexp_extract(trimmed, r"\.([0-9]+)$", 1)
         aggs += [
             F.count(value).alias(f"n{i}"),
             F.coalesce(F.bool_and(F.when(value.isNotNull(), is_num)), F.lit(False)).alias(f"num{i}"),
@@ -44,6 +50,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
             F.max(as_double).alias(f"max{i}"),
             F.max(F.length(raw)).alias(f"len{i}"),
             F.coalesce(F.bool_or(date_like), F.lit(False)).alias(f"date{i}"),
+            F.coalesce(F.bool_and(F.when(value.isNotNull(), canonical_int)), F.lit(False)).alias(f"cint{i}"),
+            F.coalesce(F.bool_and(F.when(value.isNotNull(), plain_decimal)), F.lit(False)).alias(f"pdec{i}"),
+            F.max(F.when(value.isNotNull(), F.length(int_part))).alias(f"idig{i}"),
+            F.max(F.when(value.isNotNull(), F.length(frac_part))).alias(f"scale{i}"),
         ]
     row = df.agg(*aggs)
     entries = [
@@ -56,6 +66,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
             F.when(F.col(f"num{i}") & (F.col(f"n{i}") > 0), F.col(f"max{i}")).alias("max_value"),
             F.col(f"len{i}").cast("int").alias("max_length"),
             F.col(f"date{i}").alias("date_like"),
+            (F.col(f"cint{i}") & (F.col(f"n{i}") > 0)).alias("canonical_integers"),
+            (F.col(f"pdec{i}") & (F.col(f"n{i}") > 0)).alias("plain_decimals"),
+            F.col(f"idig{i}").cast("int").alias("integer_digits"),
+            F.col(f"scale{i}").cast("int").alias("max_scale"),
         )
         for i, name in enumerate(names)
     ]
@@ -67,8 +81,8 @@ def infer_column_types(profile: DataFrame, varchar_factor: int = 1) -> DataFrame
 
     Rules in order: all NULL gives STRING; whole numbers give INT below 2147483647, else BIGINT; fractions give
     DECIMAL(d+3,3) with d the digits before the point of the maximum; any date-shaped value gives DATE; otherwise
-    VARCHAR(max length x factor). The Spark type only narrows when nothing is lost: whole numbers within the long
-    range become int or bigint, everything else stays string.
+    VARCHAR(max length x factor). The Spark type only narrows when the text survives exactly: canonical integers
+    become int or bigint, plain decimals a decimal of the observed precision and scale, everything else string.
     """
     mv = F.col("max_value")
     int_digits = F.length(F.regexp_replace(F.format_number(F.floor(F.abs(mv)), 0), ",", ""))
@@ -79,9 +93,14 @@ def infer_column_types(profile: DataFrame, varchar_factor: int = 1) -> DataFrame
         .when(F.col("date_like"), F.lit("DATE"))
         .otherwise(F.format_string("VARCHAR(%d)", F.coalesce(F.col("max_length"), F.lit(0)) * F.lit(varchar_factor)))
     )
+    digits, scale = F.col("integer_digits"), F.coalesce(F.col("max_scale"), F.lit(0))
+    exact_int = F.coalesce(F.col("canonical_integers"), F.lit(False))
+    exact_dec = F.coalesce(F.col("plain_decimals"), F.lit(False)) & (digits + scale <= 38)
     spark_type = (
-        F.when(F.col("is_numeric") & F.col("is_whole") & (mv < INT_LIMIT) & (mv > -INT_LIMIT), F.lit("int"))
-        .when(F.col("is_numeric") & F.col("is_whole") & (F.abs(mv) < F.lit(9.2e18)), F.lit("bigint"))
+        F.when(exact_int & (digits <= 9), F.lit("int"))
+        .when(exact_int & (digits <= 18), F.lit("bigint"))
+        .when(exact_dec & (scale > 0), F.format_string("decimal(%d,%d)", digits + scale, scale))
+        .when(exact_dec, F.format_string("decimal(%d,0)", digits))
         .otherwise(F.lit("string"))
     )
     return profile.select("column_name", suggested.alias("suggested_type"), spark_type.alias("spark_type"))

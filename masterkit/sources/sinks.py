@@ -11,9 +11,16 @@ from pyspark.sql import types as T
 log = logging.getLogger(__name__)
 
 
+def _render(c, data_type):
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return F.when(F.date_format(c, "SSSSSS") == "000000", whole).otherwise(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    return c.cast("string")
+
+
 def as_text(df: DataFrame) -> DataFrame:
     """Every column rendered as text: numbers in decimal, timestamps as ISO ``yyyy-MM-dd HH:mm:ss[.ffffff]``."""
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+    return df.select(*[_render(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
 def write_clean_csv(df: DataFrame, path: str) -> None:
