@@ -42,17 +42,8 @@ def apply_files(registry: DataFrame, ledger: DataFrame, rows: DataFrame, as_of:
     return next_registry, next_ledger, reject_bad_rows(rows)
 
 
-def ingest_feed(spark: SparkSession, landing: str, store: TableStore, feed_schema: T.StructType, checkpoint: str,
-                as_of: str, environment: str = "prod", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every file that has landed under ``landing`` (Parquet) and return the registry afterwards.
-
-    Runs with ``trigger(availableNow=True)``: all files present are processed, then the query stops. Call it again
-    after more files land (or after a crash); the checkpoint at ``checkpoint`` resumes where it left off.
-    """
-    reader = spark.readStream.schema(feed_schema).option("ignoreCorruptFiles", True).option("recursiveFileLookup", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
+def batch_applier(store: TableStore, as_of: str, environment: str = "prod"):
+    """The micro-batch function: apply one batch of feed rows on top of the version before its epoch, once."""
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
         version = epoch_version(epoch_id)
@@ -66,7 +57,21 @@ def ingest_feed(spark: SparkSession, landing: str, store: TableStore, feed_schem
         store.write(next_registry, REGISTRY, version)
         store.write(next_ledger, LEDGER, version)
 
-    query = (stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    return apply_batch
+
+
+def ingest_feed(spark: SparkSession, landing: str, store: TableStore, feed_schema: T.StructType, checkpoint: str,
+                as_of: str, environment: str = "prod", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every file that has landed under ``landing`` (Parquet) and return the registry afterwards.
+
+    Runs with ``trigger(availableNow=True)``: all files present are processed, then the query stops. Call it again
+    after more files land (or after a crash); the checkpoint at ``checkpoint`` resumes where it left off.
+    """
+    reader = spark.readStream.schema(feed_schema).option("ignoreCorruptFiles", True).option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(landing)
+    query = (stream.writeStream.foreachBatch(batch_applier(store, as_of, environment)).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return store.read(REGISTRY)
