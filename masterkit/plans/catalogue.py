@@ -310,3 +310,27 @@ def catalogue_count_guard_job(spark: SparkSession, root: str) -> DataFrame:
     except RuntimeError:
         allowed = False
     return before.unionByName(after).withColumn("migration_allowed", F.when(F.col("stage") == "before", F.lit(True)).otherwise(F.lit(allowed)))
+
+_CATALOGUE_NAMES_SQL = """
+b AS (SELECT rxcui, min(str) AS name FROM vocab_concepts WHERE sab = 'RXNORM' AND tty = 'BN' AND str NOT LIKE '%,%' GROUP BY rxcui),
+i AS (SELECT DISTINCT b.rxcui, c.str FROM b JOIN vocab_edges e ON e.rxcui1 = b.rxcui AND e.rela = 'has_tradename'
+      JOIN vocab_concepts c ON c.rxcui = e.rxcui2 AND c.sab = 'RXNORM' AND c.tty = 'IN' WHERE c.str IS NOT NULL),
+g AS (SELECT rxcui, substr(string_agg(str, ', ' ORDER BY str COLLATE C), 1, 884) AS generic_name FROM i GROUP BY rxcui),
+cat AS (SELECT DISTINCT b.name, g.generic_name, b.rxcui AS rxcui_id, 0 AS is_generic FROM b JOIN g USING (rxcui)
+        UNION SELECT DISTINCT str, str, rxcui, 1 FROM vocab_concepts WHERE sab = 'RXNORM' AND tty = 'IN' AND str NOT LIKE '%,%')
+"""
+
+VACCINE_TAGS_SQL = "WITH " + _CATALOGUE_NAMES_SQL + """
+SELECT rxcui_id, name, is_generic,
+       CASE WHEN lower(name) LIKE '%vaccine%' OR lower(generic_name) LIKE '%vaccine%' THEN 8 ELSE 1 END AS product_category_id
+FROM cat
+"""
+
+# Legacy names match catalogue names on the match key, ignoring case and accents.
+UNMATCHED_LEGACY_SQL = "WITH " + _CATALOGUE_NAMES_SQL + """,
+keys AS (SELECT DISTINCT strip_accents(lower(translate(name, ' –/%-''".()+,#!;@&*:=', ''))) AS k FROM cat
+         WHERE translate(name, ' –/%-''".()+,#!;@&*:=', '') <> '')
+SELECT id, name, generic_name, drug_type, created_by, created_date FROM legacy_products l
+WHERE NOT EXISTS (SELECT 1 FROM keys WHERE keys.k = strip_accents(lower(translate(l.name, ' –/%-''".()+,#!;@&*:=', ''))))
+   OR l.name IS NULL OR translate(l.name, ' –/%-''".()+,#!;@&*:=', '') = ''
+"""

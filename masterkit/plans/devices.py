@@ -267,3 +267,16 @@ WITH f AS (SELECT source_file, CAST(regexp_extract(source_file, '.*Part([0-9]+)'
                   count(*) AS devices FROM device_records GROUP BY 1)
 SELECT source_file, part_number, row_number() OVER (ORDER BY part_number, source_file) AS rank, devices FROM f
 """
+
+# Device keys compare case- and trailing-space-insensitively: lower(rtrim(x)).
+DEVICE_KEY_LOOKUP_SQL = """
+WITH s AS (
+  SELECT record_key, list_filter(identifiers, lambda x: lower(x.device_id_type) = 'primary')[1].device_id AS primarydi,
+         unnest(identifiers) AS i
+  FROM device_records),
+m AS (SELECT lower(rtrim(primarydi)) AS p, lower(rtrim(deviceid)) AS d, lower(rtrim(deviceidtype)) AS t, count(*) AS n
+      FROM device_master WHERE primarydi IS NOT NULL GROUP BY 1, 2, 3)
+SELECT s.record_key, s.i.device_id AS deviceid, m.n IS NOT NULL AS found, coalesce(m.n, 0) AS matches
+FROM s LEFT JOIN m ON lower(rtrim(s.primarydi)) = m.p
+  AND lower(rtrim(s.i.device_id)) IS NOT DISTINCT FROM m.d AND lower(rtrim(s.i.device_id_type)) IS NOT DISTINCT FROM m.t
+"""

@@ -74,3 +74,48 @@ def profile_columns_job(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_column_types_job(spark: SparkSession, root: str, varchar_factor: int = 1) -> DataFrame:
     return infer_column_types(profile_columns(source(spark, root, "provider_feed")), varchar_factor)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+
+def _strict_date_sql(c: str) -> str:
+    return (f"CAST(CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN try_strptime({c}, '%m/%d/%Y') END AS DATE)")
+
+
+def _iso_text_sql(c: str) -> str:
+    return f"CASE WHEN {c} = '' THEN NULL ELSE coalesce(strftime({_strict_date_sql(c)}, '%Y-%m-%d'), {c}) END"
+
+
+STRICT_DATES_SQL = (
+    "SELECT source_url, row_number, "
+    + ", ".join(f"{_strict_date_sql(c)} AS {c}" for c in DATE_COLS)
+    + " FROM provider_feed"
+)
+
+ISO_DATE_TEXT_SQL = (
+    "SELECT source_url, row_number, "
+    + ", ".join(f"{_iso_text_sql(c)} AS {c}" for c in DATE_COLS)
+    + " FROM provider_feed"
+)
+
+BLANKS_AS_NULL_SQL = """
+SELECT CASE WHEN regexp_matches(npi, '^\\s*$') THEN NULL ELSE npi END AS npi, source_url, row_number,
+       CASE WHEN regexp_matches(entity_type_code, '^\\s*$') THEN NULL ELSE entity_type_code END AS entity_type_code,
+       CASE WHEN regexp_matches(provider_last_name_legal_name, '^\\s*$') THEN NULL ELSE provider_last_name_legal_name END AS provider_last_name_legal_name,
+       CASE WHEN regexp_matches(provider_first_name, '^\\s*$') THEN NULL ELSE provider_first_name END AS provider_first_name
+FROM provider_feed
+"""
+
+PARSED_NUMBERS_SQL = """
+WITH p AS (
+  SELECT source_url, row_number, npi AS npi_text, entity_type_code AS type_text,
+         TRY_CAST(trunc(TRY_CAST(trim(npi) AS DECIMAL(38,18))) AS BIGINT) AS npi,
+         TRY_CAST(trunc(TRY_CAST(trim(entity_type_code) AS DECIMAL(38,18))) AS BIGINT) AS entity_type_code
+  FROM provider_feed)
+SELECT source_url, row_number, npi, entity_type_code,
+       (npi_text IS NOT NULL AND NOT regexp_matches(npi_text, '^\\s*$') AND npi IS NULL) AS npi_bad,
+       (type_text IS NOT NULL AND NOT regexp_matches(type_text, '^\\s*$') AND entity_type_code IS NULL) AS type_bad
+FROM p
+"""

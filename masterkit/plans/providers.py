@@ -306,3 +306,18 @@ SELECT npi, source_url, row_number,
        AND (npi_reactivation_date IS NULL OR regexp_matches(npi_reactivation_date, '^\\s*$')) AS is_deactivation
 FROM provider_feed
 """
+
+NEW_PROVIDER_IDS_SQL = """
+WITH c AS (
+  SELECT TRY_CAST(trunc(TRY_CAST(trim(npi) AS DECIMAL(38,18))) AS BIGINT) AS npi,
+         TRY_CAST(trunc(TRY_CAST(trim(entity_type_code) AS DECIMAL(38,18))) AS BIGINT) AS et,
+         CASE WHEN regexp_full_match(npi_deactivation_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN try_strptime(npi_deactivation_date, '%m/%d/%Y') END AS d,
+         CASE WHEN regexp_full_match(npi_reactivation_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN try_strptime(npi_reactivation_date, '%m/%d/%Y') END AS r
+  FROM provider_feed),
+n AS (SELECT DISTINCT npi FROM c
+      WHERE npi IS NOT NULL AND et IS DISTINCT FROM 2 AND NOT (d IS NOT NULL AND r IS NULL)
+        AND npi NOT IN (SELECT npi FROM provider_registry))
+SELECT npi, (SELECT max(id) FROM provider_registry) + row_number() OVER (ORDER BY npi) AS new_id FROM n
+"""
