@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,23 +76,30 @@ def publish_with_backup(spark: SparkSession, df: DataFrame, table: str, location
     spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
 
 
+def _days(spark: SparkSession, path: str, day: str | None = None) -> list:
+    """Snapshot days present under ``path`` (only ``day`` when given; partition pruning keeps that cheap)."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return []
+    if day is not None:
+        df = df.where(F.col("snapshot_day") == F.to_date(F.lit(day)))
+    return [r[0] for r in df.select("snapshot_day").distinct().collect()]
+
+
 def archive_snapshot(spark: SparkSession, df: DataFrame, root: str, day: str) -> DataFrame:
     """Keep one snapshot of ``df`` per day under ``root``: the first run of a day wins; ``latest`` mirrors the newest day.
 
-    Snapshots are partitioned by ``snapshot_day``, so a day is found by partition pruning. Returns that day's rows.
+    Snapshots are partitioned by ``snapshot_day``. ``latest`` is rewritten only when the newest day has changed.
+    Returns that day's rows.
     """
     snapshots, latest = f"{root}/snapshots", f"{root}/latest"
-    jvm = spark._jvm
-    fs_path = jvm.org.apache.hadoop.fs.Path(f"{snapshots}/snapshot_day={day}")
-    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
+    if not _days(spark, snapshots, day):
         df.withColumn("snapshot_day", F.to_date(F.lit(day))).write.mode("append").partitionBy("snapshot_day").parquet(snapshots)
     all_days = spark.read.parquet(snapshots)
     newest = all_days.agg(F.max("snapshot_day")).first()[0]
-    marker = jvm.org.apache.hadoop.fs.Path(f"{latest}/_SNAPSHOT_{newest}")
-    if not fs.exists(marker):
+    if newest not in _days(spark, latest):
         all_days.where(F.col("snapshot_day") == F.lit(newest)).write.mode("overwrite").parquet(latest)
-        fs.create(marker).close()
     return all_days.where(F.col("snapshot_day") == F.to_date(F.lit(day)))
 
 

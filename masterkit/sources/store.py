@@ -1,15 +1,17 @@
 """A folder of Parquet tables: the tiers a job reads and writes (raw, stage, master, history, ledger).
 
-Writes go to a new version folder and a table is read back from its newest complete version, so a table is never
-overwritten while it is being read and a retried write cannot leave a half-written current version.
+Writes go to a new version folder and a table is read back from its newest committed version, so a table is never
+overwritten while it is being read and a retried write cannot leave a half-written current version. A version
+counts as committed once its one-row marker is in the table's ``committed`` dataset, written after the data.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class TableStore:
@@ -19,37 +21,30 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
-
     def _versions(self, name: str) -> list[str]:
-        fs, jvm = self._fs()
-        base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        if not fs.exists(base):
+        try:
+            marks = self.spark.read.parquet(f"{self.root}/{name}/committed").select("version").distinct().collect()
+        except AnalysisException:
             return []
-        found = []
-        for status in fs.listStatus(base):
-            p = status.getPath()
-            if p.getName().startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-                found.append(p.getName())
-        return sorted(found)
+        return sorted(r["version"] for r in marks)
+
+    def _commit(self, name: str, version: str) -> None:
+        self.spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{self.root}/{name}/committed")
 
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 
     def has_version(self, name: str, version: str) -> bool:
-        return f"v={version}" in self._versions(name)
+        return version in self._versions(name)
 
     def path(self, name: str, before: str | None = None) -> str:
-        """Folder of the newest complete version (or the newest one older than ``before``)."""
+        """Folder of the newest committed version (or the newest one older than ``before``)."""
         versions = self._versions(name)
         if before is not None:
-            versions = [v for v in versions if v < f"v={before}"]
+            versions = [v for v in versions if v < before]
         if not versions:
             raise FileNotFoundError(f"table {name!r} has no version under {self.root}")
-        return f"{self.root}/{name}/{versions[-1]}"
+        return f"{self.root}/{name}/v={versions[-1]}"
 
     def read(self, name: str, before: str | None = None) -> DataFrame:
         return self.spark.read.parquet(self.path(name, before))
@@ -59,12 +54,15 @@ class TableStore:
         tag = version or f"{len(self._versions(name)):06d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.root}/{name}/v={tag}"
         df.write.mode("overwrite").parquet(target)
+        self._commit(name, tag)
         return self.spark.read.parquet(target)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Add ``df`` as a new part of an append-only table (history); returns the whole table."""
         target = f"{self.root}/{name}/v=000000-all"
         df.write.mode("append").parquet(target)
+        if not self.has_version(name, "000000-all"):
+            self._commit(name, "000000-all")
         return self.spark.read.parquet(target)
 
     def write_ignore(self, df: DataFrame, name: str) -> bool:
@@ -73,7 +71,3 @@ class TableStore:
             return False
         self.write(df, name)
         return True
-
-
-def table_path(root: str, name: str) -> str:
-    return os.path.join(root, f"{name}.parquet")

@@ -54,3 +54,16 @@ def test_replayed_micro_batch_changes_nothing(spark, sf001):
     feed_urls = batch.select(F.col("source_url").alias("url")).distinct()
     assert ledger.join(feed_urls, "url").where("not imported").count() == 0
     assert os.path.basename(path) == "v=000000000001"
+
+
+def test_snapshot_first_run_of_day_wins(spark):
+    from masterkit.sources.sinks import archive_snapshot
+
+    root = tempfile.mkdtemp(prefix="masterkit-snap-")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    changed = spark.createDataFrame([(1, "z")], "id long, v string")
+    assert collect(archive_snapshot(spark, first, root, "2024-02-01"), ["id", "v"]) == [(1, "a"), (2, "b")]
+    assert collect(archive_snapshot(spark, changed, root, "2024-02-01"), ["id", "v"]) == [(1, "a"), (2, "b")]
+    assert collect(spark.read.parquet(f"{root}/latest"), ["id", "v"]) == [(1, "a"), (2, "b")]
+    archive_snapshot(spark, changed, root, "2024-02-02")
+    assert collect(spark.read.parquet(f"{root}/latest"), ["id", "v"]) == [(1, "z")]
