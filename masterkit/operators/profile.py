@@ -20,60 +20,63 @@ _DATE_LIKE = [r"^[0-9]{1,2}[-/][0-9]{1,2}[-/]20[0-9]{2}$", r"^20[0-9]{2}[-/][0-9
 INT_LIMIT = 2147483647
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
+def profile_columns(df: DataFrame, exactness: bool = False) -> DataFrame:
     """One row per column: all_null, is_numeric, is_whole, max_value, max_length, date_like, in schema order.
 
-    Values are a column's non-NULL, non-empty text; number tests trim surrounding whitespace. Four more columns say
-    whether a narrower Spark type would keep the text exactly: ``canonical_integers`` (no leading zeros, signs or
-    exponents), ``plain_decimals`` (digits with an optional fraction), ``integer_digits`` and ``max_scale``.
+    Values are a column's non-NULL, non-empty text; number tests trim surrounding whitespace. The frame is unpivoted
+    into (column, value) rows and aggregated per column, so a file with hundreds of columns is still a narrow
+    aggregation, reduced map-side to one row per column and task.
+
+    With ``exactness``, four more columns say whether a narrower Spark type would keep the text exactly:
+    ``canonical_integers`` (no leading zeros, signs or exponents), ``plain_decimals`` (digits with an optional
+    fraction), ``integer_digits`` and ``max_scale``.
     """
-    aggs: list[Column] = []
     names = df.columns
-    for i, name in enumerate(names):
-        raw = F.col(f"`{name}`").cast("string")
-        value = F.when(raw != "", raw)
-        trimmed = F.regexp_replace(value, r"(?U)^\s+|\s+$", "")
-        is_num = trimmed.rlike(_NUMBER)
-        as_double = try_cast(F.when(is_num, trimmed), "double")
-        whole = as_double == F.floor(as_double)
-        date_like = F.lit(False)
-        for p in _DATE_LIKE:
-            date_like = date_like | value.rlike(p)
-        canonical_int = trimmed.rlike(r"^-?(0|[1-9][0-9]*)$")
-        plain_decimal = trimmed.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?$")
+    as_text = df.select(*[F.col(f"`{c}`").cast("string").alias(f"c{i}") for i, c in enumerate(names)])
+    cells = as_text.unpivot([], [f"c{i}" for i in range(len(names))], "_col", "raw")
+    raw = F.col("raw")
+    value = F.when(raw != "", raw)
+    trimmed = F.regexp_replace(value, r"(?U)^\s+|\s+$", "")
+    is_num = trimmed.rlike(_NUMBER)
+    as_double = try_cast(F.when(is_num, trimmed), "double")
+    whole = as_double == F.floor(as_double)
+    date_like = F.lit(False)
+    for p in _DATE_LIKE:
+        date_like = date_like | value.rlike(p)
+    aggs = [
+        F.count(value).alias("_n"),
+        F.coalesce(F.bool_and(F.when(value.isNotNull(), is_num)), F.lit(False)).alias("_num"),
+        F.coalesce(F.bool_and(F.when(value.isNotNull(), is_num & whole)), F.lit(False)).alias("_whole"),
+        F.max(as_double).alias("_max"),
+        F.max(F.length(raw)).cast("int").alias("max_length"),
+        F.coalesce(F.bool_or(date_like), F.lit(False)).alias("date_like"),
+    ]
+    extra = []
+    if exactness:
         int_part = F.regexp_extract(trimmed, r"^-?([0-9]+)", 1)
         frac_part = F.regexp_extract(trimmed, r"\.([0-9]+)$", 1)
         aggs += [
-            F.count(value).alias(f"n{i}"),
-            F.coalesce(F.bool_and(F.when(value.isNotNull(), is_num)), F.lit(False)).alias(f"num{i}"),
-            F.coalesce(F.bool_and(F.when(value.isNotNull(), is_num & whole)), F.lit(False)).alias(f"whole{i}"),
-            F.max(as_double).alias(f"max{i}"),
-            F.max(F.length(raw)).alias(f"len{i}"),
-            F.coalesce(F.bool_or(date_like), F.lit(False)).alias(f"date{i}"),
-            F.coalesce(F.bool_and(F.when(value.isNotNull(), canonical_int)), F.lit(False)).alias(f"cint{i}"),
-            F.coalesce(F.bool_and(F.when(value.isNotNull(), plain_decimal)), F.lit(False)).alias(f"pdec{i}"),
-            F.max(F.when(value.isNotNull(), F.length(int_part))).alias(f"idig{i}"),
-            F.max(F.when(value.isNotNull(), F.length(frac_part))).alias(f"scale{i}"),
+            F.coalesce(F.bool_and(F.when(value.isNotNull(), trimmed.rlike(r"^-?(0|[1-9][0-9]*)$"))), F.lit(False)).alias("_cint"),
+            F.coalesce(F.bool_and(F.when(value.isNotNull(), trimmed.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?$"))), F.lit(False)).alias("_pdec"),
+            F.max(F.when(value.isNotNull(), F.length(int_part))).cast("int").alias("integer_digits"),
+            F.max(F.when(value.isNotNull(), F.length(frac_part))).cast("int").alias("max_scale"),
         ]
-    row = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(i + 1).alias("position"),
-            (F.col(f"n{i}") == 0).alias("all_null"),
-            (F.col(f"num{i}") & (F.col(f"n{i}") > 0)).alias("is_numeric"),
-            (F.col(f"whole{i}") & (F.col(f"n{i}") > 0)).alias("is_whole"),
-            F.when(F.col(f"num{i}") & (F.col(f"n{i}") > 0), F.col(f"max{i}")).alias("max_value"),
-            F.col(f"len{i}").cast("int").alias("max_length"),
-            F.col(f"date{i}").alias("date_like"),
-            (F.col(f"cint{i}") & (F.col(f"n{i}") > 0)).alias("canonical_integers"),
-            (F.col(f"pdec{i}") & (F.col(f"n{i}") > 0)).alias("plain_decimals"),
-            F.col(f"idig{i}").cast("int").alias("integer_digits"),
-            F.col(f"scale{i}").cast("int").alias("max_scale"),
-        )
-        for i, name in enumerate(names)
-    ]
-    return row.select(F.inline(F.array(*entries)))
+        extra = [(F.col("_cint") & (F.col("_n") > 0)).alias("canonical_integers"),
+                 (F.col("_pdec") & (F.col("_n") > 0)).alias("plain_decimals"), "integer_digits", "max_scale"]
+    per_col = cells.groupBy("_col").agg(*aggs)
+    position = (F.regexp_extract("_col", r"^c([0-9]+)$", 1).cast("int") + 1).alias("position")
+    has_values = F.col("_n") > 0
+    return per_col.select(
+        F.element_at(F.array(*[F.lit(c) for c in names]), position).alias("column_name"),
+        position,
+        (~has_values).alias("all_null"),
+        (F.col("_num") & has_values).alias("is_numeric"),
+        (F.col("_whole") & has_values).alias("is_whole"),
+        F.when(F.col("_num") & has_values, F.col("_max")).alias("max_value"),
+        "max_length",
+        "date_like",
+        *extra,
+    ).orderBy("position")
 
 
 def infer_column_types(profile: DataFrame, varchar_factor: int = 1) -> DataFrame:
@@ -82,7 +85,8 @@ def infer_column_types(profile: DataFrame, varchar_factor: int = 1) -> DataFrame
     Rules in order: all NULL gives STRING; whole numbers give INT below 2147483647, else BIGINT; fractions give
     DECIMAL(d+3,3) with d the digits before the point of the maximum; any date-shaped value gives DATE; otherwise
     VARCHAR(max length x factor). The Spark type only narrows when the text survives exactly: canonical integers
-    become int or bigint, plain decimals a decimal of the observed precision and scale, everything else string.
+    become int or bigint, plain decimals a decimal of the observed precision and scale, everything else string
+    (always string when the profile was made without ``exactness``).
     """
     mv = F.col("max_value")
     int_digits = F.length(F.regexp_replace(F.format_number(F.floor(F.abs(mv)), 0), ",", ""))
@@ -93,6 +97,8 @@ def infer_column_types(profile: DataFrame, varchar_factor: int = 1) -> DataFrame
         .when(F.col("date_like"), F.lit("DATE"))
         .otherwise(F.format_string("VARCHAR(%d)", F.coalesce(F.col("max_length"), F.lit(0)) * F.lit(varchar_factor)))
     )
+    if "canonical_integers" not in profile.columns:
+        return profile.select("column_name", suggested.alias("suggested_type"), F.lit("string").alias("spark_type"))
     digits, scale = F.col("integer_digits"), F.coalesce(F.col("max_scale"), F.lit(0))
     exact_int = F.coalesce(F.col("canonical_integers"), F.lit(False))
     exact_dec = F.coalesce(F.col("plain_decimals"), F.lit(False)) & (digits + scale <= 38)

@@ -65,15 +65,12 @@ def parse_int_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-PROFILE_COLUMNS = ["column_name", "position", "all_null", "is_numeric", "is_whole", "max_value", "max_length", "date_like"]
-
-
 def profile_columns_job(spark: SparkSession, root: str) -> DataFrame:
-    return profile_columns(source(spark, root, "provider_feed")).select(*PROFILE_COLUMNS)
+    return profile_columns(source(spark, root, "provider_feed"))
 
 
 def infer_column_types_job(spark: SparkSession, root: str, varchar_factor: int = 1) -> DataFrame:
-    return infer_column_types(profile_columns(source(spark, root, "provider_feed")), varchar_factor)
+    return infer_column_types(profile_columns(source(spark, root, "provider_feed"), exactness=True), varchar_factor)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests

@@ -87,12 +87,12 @@ def test_profile_and_type_inference(spark):
     df = spark.createDataFrame(
         [("02134", "1.50", "1/2/2023", "", "7"), ("10001", "-2.25", "x", None, "12"), ("99999", "3", "2023-01-02", "  ", "3000000000")],
         "zip string, amount string, seen string, empty string, big string")
-    prof = {r["column_name"]: r for r in profile_columns(df).collect()}
+    prof = {r["column_name"]: r for r in profile_columns(df, exactness=True).collect()}
     assert prof["zip"]["is_whole"] and not prof["zip"]["canonical_integers"]
     assert prof["amount"]["is_numeric"] and not prof["amount"]["is_whole"] and prof["amount"]["max_value"] == 3.0
     assert prof["seen"]["date_like"] and not prof["seen"]["is_numeric"] and prof["seen"]["max_length"] == 10
     assert not prof["empty"]["all_null"] and prof["empty"]["max_length"] == 2
-    types = {r["column_name"]: (r["suggested_type"], r["spark_type"]) for r in infer_column_types(profile_columns(df)).collect()}
+    types = {r["column_name"]: (r["suggested_type"], r["spark_type"]) for r in infer_column_types(profile_columns(df, exactness=True)).collect()}
     assert types["zip"] == ("INT", "string")
     assert types["amount"] == ("DECIMAL(4,3)", "decimal(3,2)")
     assert types["seen"] == ("DATE", "string")
