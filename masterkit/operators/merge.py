@@ -153,10 +153,14 @@ def merge_by_key(
         {
             "created_at": F.coalesce(F.col("_t.created_at"), as_of_ts(as_of)),
             "updated_at": F.when(changed, as_of_ts(as_of)).otherwise(F.col("_t.updated_at")),
+            "_existing": F.col("_t").isNotNull(),
         }
-    )
-    existing = shaped.where(F.col("_t").isNotNull()).select(*tcols)
-    new = shaped.where(F.col("_t").isNull())
+    ).select(*tcols, "_existing", "_first")
+    # Materialise the per-key result once: existing keys and new keys both come from it, so the aggregation
+    # over target and source is not run a second time for the id assignment.
+    shaped = shaped.checkpoint(eager=True)
+    existing = shaped.where(F.col("_existing")).select(*tcols)
+    new = shaped.where(~F.col("_existing"))
     start = max_id((target, id_col))
-    new_ids = assign_ids(new.drop(id_col), [F.col("_first"), F.col(key)], start, id_col).select(*tcols)
+    new_ids = assign_ids(new.drop(id_col, "_existing"), [F.col("_first"), F.col(key)], start, id_col).select(*tcols)
     return existing.unionByName(new_ids)
