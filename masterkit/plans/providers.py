@@ -134,7 +134,8 @@ def patch_deactivations(registry: DataFrame, ordered: DataFrame, as_of: str) ->
 def load_counts(registry: DataFrame, ordered: DataFrame, files: DataFrame) -> DataFrame:
     """Per feed file: rows checked, inserted, updated, patched and ignored, as the rows apply in order.
 
-    A row's provider is present when it is registered or an earlier upsert created it.
+    A row's provider is present when it is registered or an earlier upsert created it. Of several identical copies
+    of the creating line (same file and line), the first creates the provider and the rest update it.
     """
     kind = F.when(F.col("is_deactivation"), 1).otherwise(0)
     rows = ordered.withColumn(
@@ -143,22 +144,17 @@ def load_counts(registry: DataFrame, ordered: DataFrame, files: DataFrame) -> Da
     first_upsert = rows.where(~F.col("is_deactivation")).groupBy("npi").agg(F.min("_seq").alias("_first_upsert"))
     known = registry.select("npi", F.lit(True).alias("_registered"))
     j = rows.join(first_upsert, "npi", "left").join(known, "npi", "left")
-    present = F.coalesce(F.col("_registered"), F.lit(False)) | (
-        F.col("_first_upsert").isNotNull() & (F.col("_first_upsert") < F.col("_seq"))
-    )
-    deact = F.col("is_deactivation")
-    keyed = F.col("npi").isNotNull()
-    action = (
-        F.when(~keyed, "ignored")
-        .when(deact & present, "patched")
-        .when(deact, "ignored")
-        .when(present, "updated")
-        .otherwise("inserted")
-    )
+    registered = F.coalesce(F.col("_registered"), F.lit(False))
+    created_before = F.col("_first_upsert").isNotNull() & (F.col("_first_upsert") < F.col("_seq"))
+    keyed, deact = F.col("npi").isNotNull(), F.col("is_deactivation")
+    creating = keyed & ~deact & ~registered & (F.col("_seq") == F.col("_first_upsert"))
     per_file = j.groupBy("source_url").agg(
         F.count(F.lit(1)).alias("checked"),
-        *[F.count(F.when(action == a, 1)).alias(a) for a in ("inserted", "updated", "patched", "ignored")],
-    )
+        F.count_distinct(F.when(creating, F.col("npi"))).alias("inserted"),
+        F.count(F.when(keyed & ~deact, 1)).alias("_upserts"),
+        F.count(F.when(keyed & deact & (registered | created_before), 1)).alias("patched"),
+        F.count(F.when(~keyed | (deact & ~(registered | created_before)), 1)).alias("ignored"),
+    ).withColumn("updated", F.col("_upserts") - F.col("inserted"))
     all_files = files.select("source_url").distinct()
     out = all_files.join(per_file, "source_url", "left")
     return out.select(

@@ -142,3 +142,75 @@ def test_matches_row_by_row_replay(spark, odd_dir):
         frame["entity_type_code"] = frame["entity_type_code"].map(lambda v: None if pd.isna(v) else int(v))
     from tests.helpers import rows
     assert rows(got, P.REGISTRY_DATA_COLS) == rows(expected, P.REGISTRY_DATA_COLS)
+
+
+def _replay_inputs(spark, odd_dir):
+    reg = spark.read.parquet(os.path.join(odd_dir, "provider_registry.parquet"))
+    led = spark.read.parquet(os.path.join(odd_dir, "feed_ledger.parquet"))
+    fd = spark.read.parquet(os.path.join(odd_dir, "provider_feed.parquet"))
+    cleaned = P.clean_providers(fd).toPandas()
+    order = led.where("environment = 'prod'").toPandas().groupby("url").id.min().to_dict()
+    cleaned["_f"] = cleaned.source_url.map(lambda u: (order.get(u, 2**63 - 1), u))
+    return reg, led, fd, cleaned
+
+
+def _key(v):
+    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else (str(v)[:10] if hasattr(v, "year") else v)
+
+
+def test_upsert_patch_bulk_and_counts_match_replay(spark, odd_dir):
+    reg, led, fd, cleaned = _replay_inputs(spark, odd_dir)
+    ordered = P.with_feed_order(P.clean_providers(fd), led)
+    registry = {r["npi"]: r for r in reg.toPandas().to_dict("records")}
+    rows = [r for r in cleaned.sort_values(["_f", "row_number"], kind="stable").to_dict("records") if not pd.isna(r["npi"])]
+
+    # Plain upsert: the last row per npi overwrites every data column.
+    expected = {k: dict(v) for k, v in registry.items()}
+    for r in rows:
+        expected.setdefault(int(r["npi"]), {}).update({c: r[c] for c in P.REGISTRY_DATA_COLS})
+    got = {r["npi"]: r for r in P.upsert_providers(reg, ordered, AS_OF).collect()}
+    assert set(got) == set(expected)
+    for npi, e in expected.items():
+        assert [_key(got[npi][c]) for c in P.REGISTRY_DATA_COLS if c != "npi"] == [_key(e[c]) for c in P.REGISTRY_DATA_COLS if c != "npi"]
+
+    # Patch: only registered npis, only the four dates, from their last deactivation row.
+    patched = {k: dict(v) for k, v in registry.items()}
+    for r in rows:
+        if r["is_deactivation"] and int(r["npi"]) in patched:
+            patched[int(r["npi"])].update({c: r[c] for c in P.DATE_COLS})
+    got = {r["npi"]: r for r in P.patch_deactivations(reg, ordered, AS_OF).collect()}
+    assert set(got) == set(patched)
+    for npi, e in patched.items():
+        assert [_key(got[npi][c]) for c in P.DATE_COLS] == [_key(e[c]) for c in P.DATE_COLS]
+        changed = any(_key(e[c]) != _key(registry[npi][c]) for c in P.DATE_COLS)
+        assert (str(got[npi]["updated_at"]) == AS_OF) == changed
+
+    # Bulk load: existing npis win; each new npi takes its first non-deactivation row, ids in source order.
+    first = {}
+    for r in rows:
+        if not r["is_deactivation"] and int(r["npi"]) not in registry:
+            first.setdefault(int(r["npi"]), r)
+    got = {r["npi"]: r for r in P.bulk_load(reg, ordered, AS_OF).collect()}
+    assert set(got) == set(registry) | set(first)
+    assert all(got[k]["provider_last_name_legal_name"] == registry[k]["provider_last_name_legal_name"] for k in registry)
+    new_ids = [got[k]["id"] for k in first]
+    start = max(v["id"] for v in registry.values())
+    assert new_ids == list(range(start + 1, start + 1 + len(first)))
+
+    # Counts per file, from replaying rows in load order (upserts before deactivations within a file).
+    present = set(registry)
+    counts = {}
+    for r in cleaned.assign(_k=cleaned.is_deactivation.astype(int)).sort_values(["_f", "_k", "row_number"], kind="stable").to_dict("records"):
+        c = counts.setdefault(r["source_url"], {"checked": 0, "inserted": 0, "updated": 0, "patched": 0, "ignored": 0})
+        c["checked"] += 1
+        npi = None if pd.isna(r["npi"]) else int(r["npi"])
+        if npi is None:
+            c["ignored"] += 1
+        elif r["is_deactivation"]:
+            c["patched" if npi in present else "ignored"] += 1
+        else:
+            c["updated" if npi in present else "inserted"] += 1
+            present.add(npi)
+    got = {r["source_url"]: r.asDict() for r in P.load_counts(reg, ordered, fd).collect()}
+    for url, c in counts.items():
+        assert {k: got[url][k] for k in c} == c
