@@ -20,16 +20,22 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, set[str]] = {}
 
     def _versions(self, name: str) -> list[str]:
-        try:
-            marks = self.spark.read.parquet(f"{self.root}/{name}/committed").select("version").distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(r["version"] for r in marks)
+        """Committed versions: read from the markers once per table, then kept up to date by this store's commits
+        (one store is one writer)."""
+        if name not in self._known:
+            try:
+                marks = self.spark.read.parquet(f"{self.root}/{name}/committed").select("version").distinct().collect()
+                self._known[name] = {r["version"] for r in marks}
+            except AnalysisException:
+                self._known[name] = set()
+        return sorted(self._known[name])
 
     def _commit(self, name: str, version: str) -> None:
         self.spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{self.root}/{name}/committed")
+        self._known.setdefault(name, set()).add(version)
 
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
