@@ -132,7 +132,7 @@ def skew_safe_join(
     (left, right) pair is produced exactly once and no task holds more than about ``rows_per_task`` right rows
     of a key. A hot key has right rows by definition, so for ``how="left"`` its rows need no unmatched branch.
     The hot-key table has at most one row per shuffle partition, which bounds what is broadcast.
-    Other keys take the ordinary join. NULL keys never match.
+    Other keys take a sort-merge join, so pairs land in the shuffle partitions of their key. NULL keys never match.
     """
     if how not in ("left", "inner"):
         raise ValueError("skew_safe_join supports how='left' or 'inner'")
@@ -163,6 +163,9 @@ def skew_safe_join(
     hot_joined = left_hot.join(
         right_hot, (left_hot["_hk"] == right_hot[right_key]) & (left_hot["_salt"] == right_hot["_salt"]), "inner"
     ).drop("_hk", "_salt")
+    # The join multiplies rows, so its output must be spread by key over the shuffle partitions: broadcasting the
+    # many side would leave every pair in the partitions of the one side's scan (a single task for a small file).
+    right_cold = right_cold.hint("merge")
     cold_joined = left_cold.join(right_cold, left_cold[left_key] == right_cold[right_key], how)
     return cold_joined.unionByName(hot_joined)
 
