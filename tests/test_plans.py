@@ -37,3 +37,11 @@ def test_projection_and_filter_reach_scan(spark, sf001):
 def test_flatten_needs_no_shuffle(spark, sf001):
     text = plan_text(D.flatten_devices(source(spark, sf001, "device_records")))
     assert "Exchange" not in text
+
+
+def test_indication_fan_out_is_spread_by_key(spark, sf001):
+    # The join multiplies product rows; it must shuffle by name rather than broadcast the indications into the
+    # product scan's tasks.
+    text = plan_text(G.refresh_drugs(*G._sources(spark, sf001)))
+    assert any("SortMergeJoin" in line and "LeftOuter" in line for line in text.splitlines())
+    assert not any("BroadcastHashJoin" in line and "LeftOuter" in line and "_rk" in line for line in text.splitlines())
