@@ -49,6 +49,7 @@ def assign_ids(
         .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_id_part").agg(F.count(F.lit(1)).alias("_id_rows"))
+    # One row per partition, so a single ordered window is small.
     earlier = Window.orderBy("_id_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_id_part", F.coalesce(F.sum("_id_rows").over(earlier), F.lit(0)).alias("_id_offset"))
     local = F.col("_id_mono") - F.shiftleft(F.col("_id_part").cast("long"), 33)

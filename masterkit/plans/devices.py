@@ -166,6 +166,7 @@ def order_by_part_number(records: DataFrame) -> DataFrame:
         "part_number",
         F.when(num.isNull(), F.raise_error(F.concat(F.lit("no part number in file name: "), F.col("source_file")))).otherwise(num).cast("int"),
     )
+    # One row per release file here, so ranking them in a single ordered window stays small.
     rank = F.row_number().over(Window.orderBy("part_number", "source_file"))
     return files.select("source_file", "part_number", rank.cast("int").alias("rank"), "devices")
 
