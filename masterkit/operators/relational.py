@@ -131,7 +131,8 @@ def skew_safe_join(
     salt buckets by a hash of ``salt_cols``, and their left rows are copied once per bucket, so every
     (left, right) pair is produced exactly once and no task holds more than about ``rows_per_task`` right rows
     of a key. A hot key has right rows by definition, so for ``how="left"`` its rows need no unmatched branch.
-    The hot-key table has at most one row per shuffle partition, which bounds what is broadcast.
+    The broadcast hot-key table has at most ``right rows / rows_per_task`` rows: one per shuffle partition with the
+    default budget.
     Other keys take a sort-merge join, so pairs land in the shuffle partitions of their key. NULL keys never match.
     """
     if how not in ("left", "inner"):
