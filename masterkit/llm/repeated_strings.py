@@ -161,7 +161,7 @@ def repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
     again = docs.select("text").mapInArrow(list_grams, "gram long").groupBy("gram").count().where("count > 1").select("gram")
     suffixes = texts.mapInArrow(list_suffixes, "text_key binary, gram long, at long, left binary, right binary")
-    suffixes = suffixes.join(broadcast_if_small(stored(again, "anchors"), 5_000_000), "gram")
+    suffixes = suffixes.join(broadcast_if_small(stored(again, "anchors"), 2_000_000), "gram")
     return suffixes.repartition("gram").sortWithinPartitions("gram", "right").mapInArrow(match, "repeat long, text_key binary, start long, end long")
 
 
