@@ -20,6 +20,7 @@ from masterkit.llm.storage import broadcast_if_small, stored
 from masterkit.llm.textbytes import SpanHasher, Texts, lower_ascii, mix, pieces, shingle_hashes, word_spans
 
 GROUP_TEXTS = 512
+SIGNED_BYTES = 1 << 19  # short texts take many darts for their size
 
 
 def tune_bands(similarity: float, recall: float, most: int = 80) -> tuple[int, int]:
@@ -75,7 +76,7 @@ def band_keys(texts: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in pieces(batch.column(1)):
+            for part in pieces(batch.column(1), SIGNED_BYTES):
                 elements, owner, counts = word_runs(part, width)
                 weights = 1 + np.log2(counts).astype(np.int64)
                 signature = dart_signatures(elements, owner, weights, len(part), bands * rows).reshape(len(part), bands, rows)
