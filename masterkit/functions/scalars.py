@@ -87,7 +87,9 @@ def parse_int(c, on_error: str = "null") -> Column:
     ``on_error="keep"`` the result is text and unreadable values pass through unchanged.
     """
     c = _col(c)
-    parsed = try_cast(try_cast(strip_space(c), "decimal(38,18)"), "bigint")
+    # A long fraction is cut off in the text, since the decimal cast would round it.
+    whole = F.regexp_replace(strip_space(c), r"^([+-]?\d+)\.\d*$", "$1")
+    parsed = try_cast(try_cast(whole, "decimal(38,18)"), "bigint")
     if on_error == "keep":
         return F.when(blank_to_null(c).isNull(), F.lit(None).cast("string")).otherwise(
             F.coalesce(parsed.cast("string"), c)

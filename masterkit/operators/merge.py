@@ -140,7 +140,7 @@ def merge_by_key(
     if key in data:
         data[key] = F.col("_key")
     shaped = g.select(
-        F.col("_t.id").alias(id_col) if id_col in tcols else F.lit(None).alias(id_col),
+        F.col(f"_t.{id_col}").alias(id_col) if id_col in tcols else F.lit(None).alias(id_col),
         *[v.alias(c) for c, v in data.items()],
         F.col("_t").alias("_t"),
         F.col("_first"),

@@ -174,8 +174,9 @@ def skew_safe_join(
 def overwrite_from(df: DataFrame, source: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """On a key match, overwrite ``cols`` from ``source`` (NULLs included); unmatched rows keep their values.
 
-    ``source`` must hold at most one row per key.
+    A key with several rows in ``source`` gives the least of them, so no row of ``df`` is repeated.
     """
+    source = source.groupBy(*keys).agg(F.min(F.struct(*cols)).alias("_v")).select(*keys, "_v.*")
     src = source.select(*[F.col(k).alias(f"_s_{k}") for k in keys], *[F.col(c).alias(f"_v_{c}") for c in cols]).withColumn(
         "_hit", F.lit(True)
     )

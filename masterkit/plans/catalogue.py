@@ -14,6 +14,7 @@ from masterkit.operators.ids import assign_ids, max_id
 from masterkit.operators.relational import concat_distinct, count_rows, remap_foreign_key
 from masterkit.plans.common import run_store, source
 from masterkit.session import as_of_ts, now_as_of
+from masterkit.sources.store import TableStore
 
 VOCAB_SOURCE = "RXNORM"
 BRAND, INGREDIENT = "BN", "IN"
@@ -243,10 +244,11 @@ def remap_legacy_ids_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def migrate_catalogue_job(spark: SparkSession, root: str, links: dict[str, tuple[DataFrame, str]] | None = None,
-                          as_of: str | None = None) -> DataFrame:
-    """The one-time migration: check targets are empty, write catalogue and crosswalk, rewrite link tables once."""
+                          as_of: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """The one-time migration: check that the targets in ``store`` are empty, write catalogue and crosswalk, rewrite link
+    tables once."""
     as_of = as_of or now_as_of()
-    store = run_store(spark, "migrate_catalogue")
+    store = run_store(spark, "migrate_catalogue", store)
     targets = {name: store.read(name) if store.exists(name) else None for name in MIGRATION_TARGETS}
     present = {k: v for k, v in targets.items() if v is not None}
     if present:

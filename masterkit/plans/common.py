@@ -12,9 +12,9 @@ def source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def run_store(spark: SparkSession, job: str) -> TableStore:
-    """A store in a new folder for one run of ``job``."""
-    return TableStore(spark, run_root(spark, job))
+def run_store(spark: SparkSession, job: str, store: TableStore | None = None) -> TableStore:
+    """``store``, whose tables outlive the run; or else one in a new folder for this run of ``job``."""
+    return store or TableStore(spark, run_root(spark, job))
 
 
 def project(df: DataFrame, columns: str) -> DataFrame:

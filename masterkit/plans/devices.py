@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from masterkit.functions.html import unescape_html
 from masterkit.functions.scalars import CODE_COLLATION, parse_bool, part_number, strip_space, try_cast
-from masterkit.operators.delta import BOTH, DeltaSpec, apply_delta
+from masterkit.operators.delta import BOTH, DeltaResult, DeltaSpec, apply_delta
 from masterkit.operators.ids import assign_ids, max_id
 from masterkit.operators.keys import KeyPart
 from masterkit.operators.relational import flag_present, new_rows_only
 from masterkit.plans.common import project, run_store, source
 from masterkit.session import as_of_date, as_of_ts, now_as_of
+from masterkit.sources.store import TableStore
 
 DEVICE_COLS = ["primarydi", "deviceid", "deviceidtype", "devicedescription", "companyname", "phone", "phoneextension",
                "email", "brandname", "dunsnumber", "deviceidissuingagency", "containsdinumber", "pkgquantity",
@@ -197,29 +198,27 @@ def refresh_devices_job(spark: SparkSession, root: str, as_of: str | None = None
     return project(run_store(spark, "refresh_devices").write(out, "device_master"), MASTER_COLUMNS)
 
 
-def _run_device_delta(spark: SparkSession, root: str, as_of: str, job: str, mode: str = BOTH):
-    store = run_store(spark, job)
+def _compare_devices(spark: SparkSession, root: str, store: TableStore, as_of: str, mode: str = BOTH) -> DeltaResult:
+    """Stage the release and compare it with the master that ``store`` has from earlier runs, or the given one."""
     stage = store.write(load_device_xml(source(spark, root, "device_records")), "devicemaster_stage")
-    result = device_delta(stage, source(spark, root, "device_master"), as_of, mode)
-    archived = store.append(result.archived, "device_master_archive")
-    current = store.write(result.current, "device_master")
-    counts = store.write(result.counts, "device_delta_counts")
-    return current, archived, counts
+    return device_delta(stage, store.read_or("device_master", source(spark, root, "device_master")), as_of, mode)
 
 
-def delta_devices_job(spark: SparkSession, root: str, as_of: str | None = None, mode: str = BOTH) -> DataFrame:
-    current, _, _ = _run_device_delta(spark, root, as_of or now_as_of(), "delta_devices", mode)
-    return project(current, MASTER_COLUMNS)
+def delta_devices_job(spark: SparkSession, root: str, as_of: str | None = None, mode: str = BOTH, store: TableStore | None = None) -> DataFrame:
+    as_of, store = as_of or now_as_of(), run_store(spark, "delta_devices", store)
+    result = _compare_devices(spark, root, store, as_of, mode)
+    store.append(result.archived, "device_master_archive", as_of)
+    store.write(result.counts, "device_delta_counts")
+    return project(store.write(result.current, "device_master"), MASTER_COLUMNS)
 
 
 def archive_superseded_devices_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    _, archived, _ = _run_device_delta(spark, root, as_of or now_as_of(), "archive_superseded_devices")
-    return project(archived, MASTER_COLUMNS)
+    as_of, store = as_of or now_as_of(), run_store(spark, "archive_superseded_devices")
+    return project(store.append(_compare_devices(spark, root, store, as_of).archived, "device_master_archive", as_of), MASTER_COLUMNS)
 
 
 def device_delta_counts_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    _, _, counts = _run_device_delta(spark, root, as_of or now_as_of(), "device_delta_counts")
-    return counts
+    return _compare_devices(spark, root, run_store(spark, "device_delta_counts"), as_of or now_as_of()).counts
 
 
 def order_by_part_number_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,18 +12,19 @@ from masterkit.functions.scalars import blank_to_null, normalize_date, parse_boo
 from masterkit.operators.clean import GENERIC, apply_column_rules, clean_headers, drop_columns, rename_columns
 from masterkit.plans.common import run_store, source
 from masterkit.session import as_of_ts, now_as_of
-from masterkit.sources.readers import read_delimited
+from masterkit.sources.readers import PANDAS_NULL_TOKENS, read_delimited
 from masterkit.sources.sinks import archive_snapshot, read_clean_csv, write_clean_csv
+from masterkit.sources.store import TableStore
 
 CLEAN_CSV_COLUMNS = ["id", "productndc", "proprietaryname", "nonproprietaryname", "startmarketingdate", "created_at"]
 
 
 def clean_files(spark: SparkSession, paths, out_path: str, sep: str = ",", encoding: str = "UTF-8",
                 renames: dict | None = None, drops: list[str] | None = None, style: str = GENERIC,
-                null_tokens=()) -> DataFrame:
+                null_tokens=PANDAS_NULL_TOKENS, multiline: bool = True) -> DataFrame:
     """Read headered delimited files, drop and rename raw columns, clean the headers, blank empty values, and write
     clean CSV. Returns the clean rows as read back."""
-    raw = read_delimited(spark, paths, sep, encoding, null_tokens).drop("_source_file", "_block")
+    raw = read_delimited(spark, paths, sep, encoding, null_tokens, multiline).drop("_source_file", "_block")
     if drops:
         raw = drop_columns(raw, drops)
     if renames:
@@ -51,12 +52,12 @@ def typed_rules(schema: T.StructType) -> dict[str, Callable[[Column], Column]]:
     return rules
 
 
-def load_typed(spark: SparkSession, paths, schema: T.StructType, as_of: str, sep: str = ",") -> DataFrame:
+def load_typed(spark: SparkSession, paths, schema: T.StructType, as_of: str, sep: str = ",", multiline: bool = True) -> DataFrame:
     """Load raw delimited release files into a typed table layout, binding by cleaned header name, with audit stamps.
 
     Columns of ``schema`` absent from the files are NULL; ``created_at``/``updated_at`` are the run timestamp.
     """
-    raw = clean_headers(read_delimited(spark, paths, sep).drop("_source_file", "_block"))
+    raw = clean_headers(read_delimited(spark, paths, sep, multiline=multiline).drop("_source_file", "_block"))
     typed = apply_column_rules(raw, typed_rules(schema))
     cols = []
     for f in schema.fields:
@@ -80,9 +81,9 @@ def write_clean_csv_job(spark: SparkSession, root: str) -> DataFrame:
     return read_clean_csv(spark, path).select(*CLEAN_CSV_COLUMNS)
 
 
-def archive_snapshot_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+def archive_snapshot_job(spark: SparkSession, root: str, as_of: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """Snapshot the whole device master into ``store`` unless it has one of that day; returns the day's keys."""
     day = (as_of or now_as_of())[:10]
-    master = source(spark, root, "device_master").select("id", "primarydi", "deviceid", "updated_at")
-    store = run_store(spark, "archive_snapshot")
-    out = archive_snapshot(spark, master, store.root, day)
+    store = run_store(spark, "archive_snapshot", store)
+    out = archive_snapshot(spark, source(spark, root, "device_master"), store.root, day)
     return out.select("snapshot_day", "id", "primarydi", "deviceid", "updated_at")

@@ -40,15 +40,15 @@ def delta_products(product_master: DataFrame, products: DataFrame, as_of: str) -
     of a changed key is archived (``rx_id`` = its id, ``end_date`` = run date) and replaced by the same row, same id,
     with the master's names and ``eff_date`` = run date. Keys missing from either side are left alone.
     """
-    pm = product_master.select(*PRODUCT_KEYS, *NAME_COLS)
+    # One name pair for each key: compared with all pairs, a key with several would count as changed on every run.
+    pm = product_master.groupBy(*PRODUCT_KEYS).agg(F.min(F.struct(*NAME_COLS)).alias("_n")).select(*PRODUCT_KEYS, "_n.*")
     status = key_status(pm, products, PRODUCT_DELTA)
     changed = status.where(F.col("changed")).select(*key_names(PRODUCT_DELTA.keys, "_k"))
     pk = with_key_columns(products, PRODUCT_DELTA.keys, "_k")
     ck = changed.select(*[F.col(n).alias(n.replace("_k", "_r")) for n in key_names(PRODUCT_DELTA.keys, "_k")])
     hit = pk.join(ck, key_condition(pk, ck, PRODUCT_DELTA.keys), "left_semi").drop(*key_names(PRODUCT_DELTA.keys, "_k"))
     kept = pk.join(ck, key_condition(pk, ck, PRODUCT_DELTA.keys), "left_anti").drop(*key_names(PRODUCT_DELTA.keys, "_k"))
-    names = pm.groupBy(*PRODUCT_KEYS).agg(F.min(F.struct(*NAME_COLS)).alias("_n")).select(*PRODUCT_KEYS, "_n.*")
-    updated = overwrite_from(hit, names, PRODUCT_KEYS, NAME_COLS).withColumn("eff_date", as_of_date(as_of))
+    updated = overwrite_from(hit, pm, PRODUCT_KEYS, NAME_COLS).withColumn("eff_date", as_of_date(as_of))
     history = hit.withColumnRenamed("id", "rx_id").withColumn("end_date", as_of_date(as_of))
     counts = status.agg(
         F.count(F.when(F.col("stage_rows") > 0, 1)).alias("checked"),

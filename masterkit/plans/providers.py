@@ -104,6 +104,7 @@ def _seq(kind: int | None = None):
     if kind is not None:
         parts.append(F.lit(kind).alias("kind"))
     parts.append(F.col("row_number").alias("row"))
+    parts.append(F.xxhash64(*REGISTRY_DATA_COLS).alias("values"))  # one order for rows that share file and line
     return F.struct(*parts)
 
 
@@ -113,7 +114,7 @@ def _seq(kind: int | None = None):
 def load_providers(registry: DataFrame, ordered: DataFrame, as_of: str) -> DataFrame:
     """Apply cleaned, ordered feed rows to the registry; see the module docstring for the rules."""
     kind = F.when(F.col("is_deactivation"), 1).otherwise(0)
-    rows = ordered.withColumn("_seq", F.struct(F.col("_file_order").alias("file"), kind.alias("kind"), F.col("row_number").alias("row")))
+    rows = ordered.withColumn("_seq", F.struct(F.col("_file_order").alias("file"), kind.alias("kind"), F.col("row_number").alias("row"), F.xxhash64(*REGISTRY_DATA_COLS).alias("values")))
     return merge_by_key(
         registry, "npi", REGISTRY_DATA_COLS, as_of, patch_cols=DATE_COLS, order_col="_seq", source=rows,
         patch_flag="is_deactivation",

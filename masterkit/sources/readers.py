@@ -12,6 +12,7 @@ import csv
 import io
 import re
 import zipfile
+from functools import reduce
 from typing import Iterator
 from xml.etree import ElementTree
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from masterkit.functions.html import unescape_html
+from masterkit.operators.clean import PROVIDER, clean_name
 from masterkit.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -50,18 +52,44 @@ def list_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     )
 
 
+def files_by_header(spark: SparkSession, paths, sep: str, encoding: str) -> list[list[str]]:
+    """The files under ``paths`` in groups with the same header record. Tasks read the headers; only paths and headers
+    reach the driver, which has to list the files anyway."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths).select("path")
+
+    def first_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            heads = []
+            for path in batch["path"]:
+                with _open_path(path) as handle:
+                    heads.append("\t".join(next(csv.reader(io.TextIOWrapper(handle, encoding=encoding, newline=""), delimiter=sep), [])))
+            yield pd.DataFrame({"path": batch["path"], "head": heads})
+
+    groups = files.mapInPandas(first_records, "path string, head string").where("head != ''").groupBy("head").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    return sorted(r["paths"] for r in groups.collect())
+
+
 def read_delimited(spark: SparkSession, paths, sep: str = ",", encoding: str = "UTF-8", null_tokens=(),
-                   multiline: bool = True) -> DataFrame:
+                   multiline: bool = False) -> DataFrame:
     """Headered delimited text as all-string columns, with the source file and the file block of each row.
 
-    Doubled quotes and quoted newlines are honoured; nothing is inferred. ``null_tokens`` lists text read as NULL
-    (pass ``PANDAS_NULL_TOKENS`` for pandas' defaults); otherwise only empty fields are NULL.
+    Files bind by column name: their columns may differ in order, and one that a file lacks is NULL there. Doubled quotes
+    are honoured; nothing is inferred. Large files are read in parallel; pass ``multiline`` if quoted fields hold newlines,
+    which takes one task for each file. ``null_tokens`` lists text read as NULL (pass ``PANDAS_NULL_TOKENS`` for pandas'
+    defaults); otherwise only empty fields are NULL.
     """
-    df = (
+    reader = (
         spark.read.option("header", True).option("sep", sep).option("encoding", encoding).option("quote", '"')
         .option("escape", '"').option("multiLine", multiline).option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(paths)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     )
+    groups = files_by_header(spark, paths, sep, encoding)
+    frames = [_with_source(reader.csv(group), null_tokens) for group in groups] or [_with_source(reader.csv(paths), null_tokens)]
+    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return out.select(*[c for c in out.columns if c not in ("_source_file", "_block")], "_source_file", "_block")
+
+
+def _with_source(df: DataFrame, null_tokens) -> DataFrame:
     data_cols = list(df.columns)
     out = df.select(*[F.col(f"`{c}`") for c in data_cols], F.col("_metadata.file_path").alias("_source_file"),
                     F.col("_metadata.file_block_start").alias("_block"))
@@ -100,8 +128,12 @@ def _zip_rows(batches: Iterator[pd.DataFrame], member_pattern: str, exclude: str
                     with archive.open(names[0]) as raw:
                         reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", errors="strict", newline=""))
                         header = next(reader, [])
-                        index = {h: i for i, h in enumerate(header)}
+                        index = {clean_name(h, PROVIDER): i for i, h in enumerate(header)} | {h: i for i, h in enumerate(header)}
                         picks = [index.get(c) for c in columns]
+                        if None in picks:
+                            lacking = ", ".join(c for c, i in zip(columns, picks, strict=True) if i is None)
+                            yield emit([[path, names[0], None, f"columns not in the header: {lacking}", *([None] * len(columns))]])
+                            continue
                         buf = []
                         for n, rec in enumerate(reader, start=1):
                             buf.append([path, names[0], n, None, *[rec[i] if i is not None and i < len(rec) else None for i in picks]])
@@ -116,10 +148,10 @@ def _zip_rows(batches: Iterator[pd.DataFrame], member_pattern: str, exclude: str
 
 def read_zip_members(spark: SparkSession, path: str, columns: list[str], member_pattern: str = r"^npidata_pfile_.*\.csv$",
                      exclude: str | None = "FileHeader", glob: str = "*.zip", partitions: int | None = None) -> DataFrame:
-    """Rows of the one matching CSV member of each archive under ``path``, by header name, as text.
+    """Rows of the one matching CSV member of each archive under ``path``, by header name as published or cleaned, as text.
 
     Output: ``source_file, member, row_number, error`` and ``columns``. An archive with zero or several matching
-    members, or one that fails to open or decode, gives a single row with ``error`` set and no data.
+    members, one that lacks a wanted column, or one that fails to open or decode, gives a single row with ``error`` set and no data.
     """
     files = list_files(spark, path, glob).select("path")
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -169,17 +201,19 @@ def read_zip_lines(spark: SparkSession, path: str, member_pattern: str = r"\.txt
     return files.repartition(n, "path").mapInPandas(lambda it: _zip_lines(it, member_pattern, encoding), schema)
 
 
-# Service-code lines: a five-character code, tabs, a description without tabs, tabs, then CRLF.
-CODE_LINE = r"(?U)^(\w{5})\t+([^\t]+)(\t+)\r\n$"
-
-
 def extract_code_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``(cpt_code, service)`` from coded lines; one pair of matching surrounding quotes is removed from the service."""
+    """``(cpt_code, service)`` from lines of a five-character code and a description, parted and closed by tabs; one pair of
+    matching surrounding quotes is removed from the service. ``unreadable_files`` has the archives that gave no lines."""
     line = F.col(line_col)
-    matched = lines.where(line.rlike(CODE_LINE))
-    service = F.regexp_extract(line, CODE_LINE, 2)
-    unquoted = F.regexp_replace(service, r"^([\"'])(.*)\1$", "$2")
-    return matched.select(F.regexp_extract(line, CODE_LINE, 1).alias("cpt_code"), unquoted.alias("service"))
+    fields = F.filter(F.split(F.regexp_replace(line, r"\r\n$", ""), "\t"), lambda field: field != "")
+    code, service = F.get(fields, F.lit(0)), F.get(fields, F.lit(1))
+    coded = line.endswith("\t\r\n") & (F.size(fields) == 2) & line.startswith(code) & code.rlike(r"(?U)^\w{5}$")
+    return lines.where(coded).select(code.alias("cpt_code"), F.regexp_replace(service, r"^([\"'])(.*)\1$", "$2").alias("service"))
+
+
+def unreadable_files(rows: DataFrame) -> DataFrame:
+    """``source_file`` and ``error`` of the files that a reader could not read."""
+    return rows.where(F.col("error").isNotNull()).select("source_file", "error").distinct()
 
 
 def device_xml_schema() -> T.StructType:
@@ -319,7 +353,7 @@ def resolve_url(base: Column, href: Column) -> Column:
 
 
 def extract_links(pages: DataFrame, suffix: str | None = None, contains: str | None = None, download_prefix: str | None = None,
-                  first_only: bool = False, max_links: int | None = 10, url_col: str = "url", html_col: str = "html") -> DataFrame:
+                  first_only: bool = False, max_links: int | None = None, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Download links of each page, chosen by ``href`` suffix, ``href`` substring or ``download`` attribute prefix.
 
     Links are resolved against the page address. With a suffix selector, a page with more than ``max_links``

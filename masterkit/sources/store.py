@@ -7,6 +7,7 @@ counts as committed once its one-row marker is in the table's ``committed`` data
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -53,6 +54,9 @@ class TableStore:
         return f"{self.root}/{name}/v={versions[-1]}"
 
     def read(self, name: str, before: str | None = None) -> DataFrame:
+        parts = [v for v in self._versions(name) if v.startswith("part-")]
+        if parts:
+            return self.spark.read.parquet(*[f"{self.root}/{name}/v={v}" for v in parts])
         return self.spark.read.parquet(self.path(name, before))
 
     def write(self, df: DataFrame, name: str, version: str | None = None) -> DataFrame:
@@ -63,17 +67,18 @@ class TableStore:
         self._commit(name, tag)
         return self.spark.read.parquet(target)
 
-    def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Add ``df`` as a new part of an append-only table (history); returns the whole table."""
-        target = f"{self.root}/{name}/v=000000-all"
-        df.write.mode("append").parquet(target)
-        if not self.has_version(name, "000000-all"):
-            self._commit(name, "000000-all")
-        return self.spark.read.parquet(target)
-
-    def write_ignore(self, df: DataFrame, name: str) -> bool:
-        """Write ``df`` only when ``name`` does not exist yet; returns whether it wrote."""
-        if self.exists(name):
-            return False
-        self.write(df, name)
-        return True
+    def append(self, df: DataFrame, name: str, run: str | None = None) -> DataFrame:
+        """Add ``df`` as the part of one ``run`` to an append-only table (history); returns the whole table.
+
+        A run that already has its part adds nothing, so a job that is tried again doesn't double its rows.
+        """
+        part = f"part-{re.sub('[^0-9A-Za-z]+', '-', run or uuid.uuid4().hex)}."
+        if not any(v.startswith(part) for v in self._versions(name)):
+            tag = part + uuid.uuid4().hex[:8]
+            df.write.parquet(f"{self.root}/{name}/v={tag}")
+            self._commit(name, tag)
+        return self.read(name)
+
+    def read_or(self, name: str, start: DataFrame) -> DataFrame:
+        """The table as earlier runs left it, or ``start`` before the first run."""
+        return self.read(name) if self.exists(name) else start

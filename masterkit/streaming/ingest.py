@@ -4,20 +4,27 @@ The stream's state is the registry table itself, not a state store: each micro-b
 written before it, applies the batch's files in ledger order, and writes a new version named after its epoch,
 then marks those files imported in the ledger. A batch that is replayed after a failure finds its epoch's version
 already written and leaves it, so no file is applied twice; the checkpoint makes a restart resume with the files
-not yet processed. Files that cannot be read are skipped by the source and stay unimported.
+not yet processed. Every file is read to its end before any of it is applied; one that fails is quarantined with its
+reason and stays unimported.
 """
 
 from __future__ import annotations
 
+import pandas as pd
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from masterkit.plans.feeds import mark_imported
 from masterkit.plans.providers import clean_providers, load_providers, reject_bad_rows, with_feed_order
+from masterkit.session import ship_with_tasks
+from masterkit.sources.readers import _open_path
 from masterkit.sources.store import TableStore
 
-REGISTRY, LEDGER, REJECTS = "provider_registry", "feed_ledger", "provider_quarantine"
+ship_with_tasks(__name__)
+
+REGISTRY, LEDGER, REJECTS, BAD_FILES = "provider_registry", "feed_ledger", "provider_quarantine", "quarantined_files"
 INITIAL_VERSION = "000000000000"
 
 
@@ -42,8 +49,30 @@ def apply_files(registry: DataFrame, ledger: DataFrame, rows: DataFrame, as_of:
     return next_registry, next_ledger, reject_bad_rows(rows)
 
 
-def batch_applier(store: TableStore, as_of: str, environment: str = "prod"):
-    """The micro-batch function: apply one batch of feed rows on top of the version before its epoch, once."""
+def check_files(paths: DataFrame, feed_schema: T.StructType) -> DataFrame:
+    """``path`` and ``error`` of Parquet files, each read in full; ``error`` is NULL for one that is whole and has all columns."""
+    wanted = set(feed_schema.names)
+
+    def read(batches):
+        for batch in batches:
+            errors = []
+            for path in batch["path"]:
+                try:
+                    with _open_path(path) as handle:
+                        file = parquet.ParquetFile(handle)
+                        lacking = wanted - set(file.schema_arrow.names)
+                        for group in range(file.num_row_groups):
+                            file.read_row_group(group)
+                    errors.append(f"columns missing: {', '.join(sorted(lacking))}" if lacking else None)
+                except Exception as exc:
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            yield pd.DataFrame({"path": batch["path"], "error": pd.Series(errors, dtype=object)})
+
+    return paths.select("path").mapInPandas(read, "path string, error string")
+
+
+def batch_applier(store: TableStore, as_of: str, feed_schema: T.StructType, environment: str = "prod"):
+    """The micro-batch function: apply one batch of landed files on top of the version before its epoch, once."""
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
         version = epoch_version(epoch_id)
@@ -51,7 +80,11 @@ def batch_applier(store: TableStore, as_of: str, environment: str = "prod"):
             return
         registry = store.read(REGISTRY, before=version)
         ledger = store.read(LEDGER, before=version)
-        rows = batch.checkpoint(eager=True)
+        checked = check_files(batch, feed_schema).collect()  # one row for each file of the batch
+        bad = [(r["path"], r["error"]) for r in checked if r["error"] is not None]
+        store.write(batch.sparkSession.createDataFrame(bad, "source_file string, error string"), f"{BAD_FILES}_{version}")
+        good = [r["path"] for r in checked if r["error"] is None]
+        rows = batch.sparkSession.read.schema(feed_schema).parquet(*good) if good else batch.sparkSession.createDataFrame([], feed_schema)
         next_registry, next_ledger, rejects = apply_files(registry, ledger, rows, as_of, environment)
         store.write(rejects, f"{REJECTS}_{version}")
         store.write(next_registry, REGISTRY, version)
@@ -67,11 +100,12 @@ def ingest_feed(spark: SparkSession, landing: str, store: TableStore, feed_schem
     Runs with ``trigger(availableNow=True)``: all files present are processed, then the query stops. Call it again
     after more files land (or after a crash); the checkpoint at ``checkpoint`` resumes where it left off.
     """
-    reader = spark.readStream.schema(feed_schema).option("ignoreCorruptFiles", True).option("recursiveFileLookup", True)
+    files = "path string, modificationTime timestamp, length long, content binary"  # the contents are never read here
+    reader = spark.readStream.format("binaryFile").schema(files).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
-    query = (stream.writeStream.foreachBatch(batch_applier(store, as_of, environment)).option("checkpointLocation", checkpoint)
+    stream = reader.load(landing).select("path")
+    query = (stream.writeStream.foreachBatch(batch_applier(store, as_of, feed_schema, environment)).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return store.read(REGISTRY)

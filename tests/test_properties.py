@@ -43,15 +43,16 @@ def test_provider_load_independent_of_partitions(spark, sf001):
 def test_replayed_micro_batch_changes_nothing(spark, sf001):
     store = TableStore(spark, tempfile.mkdtemp(prefix="masterkit-replay-"))
     seed_store(store, source(spark, sf001, "provider_registry"), source(spark, sf001, "feed_ledger"))
-    apply = batch_applier(store, AS_OF)
-    batch = source(spark, sf001, "provider_feed")
+    feed = source(spark, sf001, "provider_feed")
+    apply = batch_applier(store, AS_OF, feed.schema)
+    batch = spark.createDataFrame([(path,) for path in feed.inputFiles()], "path string")
     apply(batch, 0)
     first = collect(store.read(REGISTRY))
     path = store.path(REGISTRY)
     apply(batch, 0)
     assert store.path(REGISTRY) == path and collect(store.read(REGISTRY)) == first
     ledger = store.read(LEDGER).where("environment = 'prod'")
-    feed_urls = batch.select(F.col("source_url").alias("url")).distinct()
+    feed_urls = feed.select(F.col("source_url").alias("url")).distinct()
     assert ledger.join(feed_urls, "url").where("not imported").count() == 0
     assert os.path.basename(path) == "v=000000000001"
 

@@ -114,11 +114,11 @@ def test_matches_row_by_row_replay(spark, odd_dir):
     reg = spark.read.parquet(os.path.join(odd_dir, "provider_registry.parquet"))
     led = spark.read.parquet(os.path.join(odd_dir, "feed_ledger.parquet"))
     fd = spark.read.parquet(os.path.join(odd_dir, "provider_feed.parquet"))
-    cleaned = P.clean_providers(fd).toPandas()
+    cleaned = P.clean_providers(fd).withColumn("_v", F.xxhash64(*P.REGISTRY_DATA_COLS)).toPandas()
     order = led.where("environment = 'prod'").toPandas().groupby("url").id.min().to_dict()
     cleaned["_f"] = cleaned.source_url.map(lambda u: (order.get(u, 2**63 - 1), u))
     cleaned["_k"] = cleaned.is_deactivation.astype(int)
-    cleaned = cleaned.sort_values(["_f", "_k", "row_number"], kind="stable")
+    cleaned = cleaned.sort_values(["_f", "_k", "row_number", "_v"], kind="stable")
     state = {r["npi"]: r for r in reg.toPandas().to_dict("records")}
     for r in cleaned.to_dict("records"):
         if pd.isna(r["npi"]):
@@ -148,7 +148,7 @@ def _replay_inputs(spark, odd_dir):
     reg = spark.read.parquet(os.path.join(odd_dir, "provider_registry.parquet"))
     led = spark.read.parquet(os.path.join(odd_dir, "feed_ledger.parquet"))
     fd = spark.read.parquet(os.path.join(odd_dir, "provider_feed.parquet"))
-    cleaned = P.clean_providers(fd).toPandas()
+    cleaned = P.clean_providers(fd).withColumn("_v", F.xxhash64(*P.REGISTRY_DATA_COLS)).toPandas()
     order = led.where("environment = 'prod'").toPandas().groupby("url").id.min().to_dict()
     cleaned["_f"] = cleaned.source_url.map(lambda u: (order.get(u, 2**63 - 1), u))
     return reg, led, fd, cleaned
@@ -162,7 +162,7 @@ def test_upsert_patch_bulk_and_counts_match_replay(spark, odd_dir):
     reg, led, fd, cleaned = _replay_inputs(spark, odd_dir)
     ordered = P.with_feed_order(P.clean_providers(fd), led)
     registry = {r["npi"]: r for r in reg.toPandas().to_dict("records")}
-    rows = [r for r in cleaned.sort_values(["_f", "row_number"], kind="stable").to_dict("records") if not pd.isna(r["npi"])]
+    rows = [r for r in cleaned.sort_values(["_f", "row_number", "_v"], kind="stable").to_dict("records") if not pd.isna(r["npi"])]
 
     # Plain upsert: the last row per npi overwrites every data column.
     expected = {k: dict(v) for k, v in registry.items()}
@@ -200,7 +200,7 @@ def test_upsert_patch_bulk_and_counts_match_replay(spark, odd_dir):
     # Counts per file, from replaying rows in load order (upserts before deactivations within a file).
     present = set(registry)
     counts = {}
-    for r in cleaned.assign(_k=cleaned.is_deactivation.astype(int)).sort_values(["_f", "_k", "row_number"], kind="stable").to_dict("records"):
+    for r in cleaned.assign(_k=cleaned.is_deactivation.astype(int)).sort_values(["_f", "_k", "row_number", "_v"], kind="stable").to_dict("records"):
         c = counts.setdefault(r["source_url"], {"checked": 0, "inserted": 0, "updated": 0, "patched": 0, "ignored": 0})
         c["checked"] += 1
         npi = None if pd.isna(r["npi"]) else int(r["npi"])

@@ -63,9 +63,9 @@ def test_zip_members_and_errors(spark):
         z.writestr("other.csv", "npi\n1\n")
     with open(os.path.join(d, "broken.zip"), "wb") as f:
         f.write(b"not a zip")
-    rows = readers.read_zip_members(spark, d, ["npi", "name", "missing"])
+    rows = readers.read_zip_members(spark, d, ["npi", "name"])
     good, bad = readers.good_and_bad_files(rows)
-    assert collect(good, ["row_number", "npi", "name", "missing"]) == [(1, "1", "A, B", None), (2, "2", 'say "hi"', None)]
+    assert collect(good, ["row_number", "npi", "name"]) == [(1, "1", "A, B"), (2, "2", 'say "hi"')]
     assert sorted(os.path.basename(r["source_file"]) for r in bad.collect()) == ["broken.zip", "none.zip", "two.zip"]
 
 
@@ -103,9 +103,9 @@ def test_delimited_and_clean_csv_round_trip(spark):
     # Made-up listing text with a doubled quote, a quoted newline and a Latin-1 accent.
     with open(os.path.join(d, "in.csv"), "wb") as f:
         f.write('a;b\n"x ""q""";"line1\nline2"\nRéal; NA\n'.encode("latin-1"))
-    df = readers.read_delimited(spark, d, sep=";", encoding="ISO-8859-1").drop("_source_file", "_block")
+    df = readers.read_delimited(spark, d, sep=";", encoding="ISO-8859-1", multiline=True).drop("_source_file", "_block")
     assert collect(df) == [("Réal", " NA"), ('x "q"', "line1\nline2")]
-    tokens = readers.read_delimited(spark, d, sep=";", encoding="ISO-8859-1", null_tokens=[" NA"])
+    tokens = readers.read_delimited(spark, d, sep=";", encoding="ISO-8859-1", null_tokens=[" NA"], multiline=True)
     assert tokens.where(F.col("b").isNull()).count() == 1
     out = os.path.join(folder(), "out")
     write_clean_csv(df, out)
