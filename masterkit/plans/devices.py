@@ -172,6 +172,23 @@ def order_by_part_number(records: DataFrame) -> DataFrame:
     return files.select("source_file", "part_number", rank.cast("int").alias("rank"), "devices")
 
 
+def replay_releases(records: DataFrame, master: DataFrame, store: TableStore, as_of: str) -> tuple[DataFrame, DataFrame]:
+    """Apply each release file to the master that the one before it left; returns the last master and the whole history.
+
+    Files go by part number. ``inserted_in`` and ``replaced_in`` are the ranks of the files whose runs brought a row into the
+    master (NULL: it was there before) and archived it. The loop is over deliveries; each run is a Spark job on one of them.
+    """
+    files = [r["source_file"] for r in order_by_part_number(records).orderBy("rank").collect()]
+    current = master.withColumn("inserted_in", F.lit(None).cast("int"))
+    history = current.where("false").withColumn("replaced_in", F.lit(None).cast("int"))
+    for rank, name in enumerate(files, 1):
+        stage = store.write(load_device_xml(records.where(F.col("source_file") == name)).select(*DEVICE_COLS), "devicemaster_stage")
+        result = apply_delta(stage.withColumn("inserted_in", F.lit(rank)), current, DEVICE_DELTA, as_of)
+        history = store.append(result.archived.withColumn("replaced_in", F.lit(rank)), "device_master_archive", f"{as_of} {name}")
+        current = store.write(result.current, "device_master")
+    return current, history
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -221,6 +238,12 @@ def device_delta_counts_job(spark: SparkSession, root: str, as_of: str | None =
     return _compare_devices(spark, root, run_store(spark, "device_delta_counts"), as_of or now_as_of()).counts
 
 
+def replay_device_releases_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    records, master = source(spark, root, "device_records"), source(spark, root, "device_master")
+    _, history = replay_releases(records, master, run_store(spark, "replay_device_releases"), as_of or now_as_of())
+    return history.select(*DEVICE_COLS, "replaced_in", "inserted_in")
+
+
 def order_by_part_number_job(spark: SparkSession, root: str) -> DataFrame:
     return order_by_part_number(source(spark, root, "device_records"))
 
