@@ -18,11 +18,13 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int = 5)
     """
     keyed = docs.select("doc_id", "text", text_key(F.col("text")).alias("key"))
     classes = similar_classes(keyed, similarity, width)
-    members = keyed.select("doc_id", "key", F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("worded")).join(broadcast_if_small(classes), "key", "left")
-    members = stored(members.select("doc_id", "worded", F.coalesce("class_key", "key").alias("class_key")), "members")
-    ids = members.where("worded").groupBy("class_key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    joined = members.where("worded").join(ids, "class_key").select("doc_id", "class_id", "class_size")
-    return joined.union(members.where("not worded").select("doc_id", "doc_id", F.lit(1).cast("long")))
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    members = keyed.select("doc_id", F.when(worded, F.col("key")).alias("key")).join(broadcast_if_small(classes), "key", "left")
+    members = stored(members.select("doc_id", F.coalesce("class_key", "key").alias("class_key")), "members")
+    ids = members.where("class_key IS NOT NULL").groupBy("class_key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    # Only classes of several documents are looked up, so that a class with many of them is not one task's work.
+    joined = members.join(broadcast_if_small(stored(ids.where("class_size > 1"), "class-ids")), "class_key", "left")
+    return joined.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"))
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:

@@ -51,5 +51,6 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 50, similarity: float
     classes = similar_classes(lines, similarity, width)
     places = stored(lines.drop("text").join(broadcast_if_small(classes), "key", "left").withColumn("class_key", F.coalesce("class_key", "key")).drop("key"), "paragraphs")
     repeated = places.groupBy("class_key").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")).where("copies > 1")
+    repeated = broadcast_if_small(stored(repeated, "repeated-paragraphs"))
     is_first = F.struct("doc_id", "start").eqNullSafe(F.col("first"))
     return places.join(repeated, "class_key").select("doc_id", "start", "end", (~is_first).alias("removed"), F.col("first.doc_id").alias("first_doc_id"), "copies")

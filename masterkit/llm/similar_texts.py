@@ -134,19 +134,9 @@ def links_within(sets: list[np.ndarray], similarity: float) -> list[tuple[int, i
     return links
 
 
-def similar_links(texts: DataFrame, similarity: float, width: int, recall: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of keys that link all similar ``texts`` (``key``, ``text``; equal keys mean equal texts)."""
-    keys = stored(band_keys(texts, width, *tune_bands(similarity, recall)), "bands")
-    members = keys.select(F.explode("bands").alias("bucket"), "key")
-    # Buckets with the same members are compared once.
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("who"), F.min("key").alias("leader")).where("n > 1")
-    buckets = stored(buckets.groupBy("n", "who").agg(F.min_by("leader", "bucket").alias("leader"), F.min("bucket").alias("bucket")), "buckets")
-    parts = F.ceil(F.col("n") / GROUP_TEXTS)
-    # A large bucket is dealt out in parts, in another way for each band; its leader joins every part and so links them.
-    dealt = members.join(broadcast_if_small(buckets.select("bucket", "n")), "bucket").select("bucket", F.pmod(F.xxhash64("key", "bucket"), parts).alias("part"), "key")
-    leaders = buckets.where(F.col("n") > GROUP_TEXTS).select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), F.col("leader").alias("key"))
-    dealt = stored(dealt.union(leaders).distinct(), "candidates")
-    wanted = stored(dealt.select("key").distinct(), "candidate-texts")
+def links_in_groups(groups: DataFrame, texts: DataFrame, similarity: float, width: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of keys that link the similar ``texts`` within each of ``groups`` (``bucket``, ``part``, ``key``)."""
+    wanted = stored(groups.select("key").distinct(), "candidate-texts")
     sets = run_sets(texts.join(broadcast_if_small(wanted), "key", "left_semi").dropDuplicates(["key"]), width)
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
@@ -154,11 +144,27 @@ def similar_links(texts: DataFrame, similarity: float, width: int, recall: float
         found = links_within([np.frombuffer(runs, np.uint32) for runs in group["runs"]], similarity) if len(names) > 1 else []
         return pd.DataFrame({"a": [names[i] for i, _ in found], "b": [names[j] for _, j in found]}, dtype=object)
 
-    return dealt.join(sets, "key").groupBy("bucket", "part").applyInPandas(link, "a binary, b binary").distinct()
+    return groups.join(sets, "key").groupBy("bucket", "part").applyInPandas(link, "a binary, b binary").distinct()
+
+
+def still_apart(members: DataFrame, large: DataFrame, classes: DataFrame, group_texts: int) -> DataFrame:
+    """Groups in which those texts of a ``large`` bucket that are not in its main class meet all texts of the bucket.
+
+    The bucket is dealt into rows of texts and the others among them into columns; each row meets each column once.
+    """
+    placed = members.join(broadcast_if_small(large), "bucket").join(broadcast_if_small(classes), "key", "left").select("bucket", "n", "key", F.coalesce("class_key", "key").alias("class_key"))
+    sizes = placed.groupBy("bucket", "class_key").count().groupBy("bucket")
+    main = sizes.agg(F.max_by("class_key", F.struct("count", "class_key")).alias("main"), (F.sum("count") - F.max("count")).alias("others")).where("others > 0")
+    placed = placed.join(broadcast_if_small(stored(main, "apart")), "bucket")
+    rows, columns = F.ceil(F.col("n") / group_texts), F.ceil(F.col("others") / group_texts)
+    row, column = F.pmod(F.xxhash64("key", "bucket"), rows), F.pmod(F.xxhash64("bucket", "key"), columns)
+    as_row = F.transform(F.sequence(F.lit(0).cast("long"), columns - 1), lambda c: row * columns + c)
+    as_column = F.when(F.col("class_key") != F.col("main"), F.transform(F.sequence(F.lit(0).cast("long"), rows - 1), lambda r: r * columns + column))
+    return placed.select("bucket", F.explode(F.array_union(as_row, F.coalesce(as_column, F.array().cast("array<long>")))).alias("part"), "key")
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the least node of its component, for every node of ``links`` (``a``, ``b``).
+    """``key`` and ``class_key``, the least key of its component, for every key in ``links`` (``a``, ``b``).
 
     Alternates two steps until nothing changes: every greater neighbour moves to the least neighbour, then every lesser one
     does. Each shortens paths while the number of links stays bounded; all of it runs as joins and grouped minima.
@@ -174,7 +180,7 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(small, "links")
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(edges.select("v", "v").distinct())
+            return stored(edges.select(F.col("u").alias("key"), F.col("v").alias("class_key")).union(edges.select("v", "v").distinct()), "classes")
         before = now
 
 
@@ -183,6 +189,28 @@ def text_key(text):
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
-def similar_classes(texts: DataFrame, similarity: float = 0.8, width: int = 5, recall: float = 0.9995) -> DataFrame:
-    """``key`` and ``class_key`` of all ``texts`` (``key``, ``text``) that are similar to another one."""
-    return stored(components(similar_links(texts, similarity, width, recall)).select(F.col("node").alias("key"), F.col("root").alias("class_key")), "classes")
+def similar_classes(texts: DataFrame, similarity: float = 0.8, width: int = 5, recall: float = 0.9995, group_texts: int = GROUP_TEXTS) -> DataFrame:
+    """``key`` and ``class_key`` of all ``texts`` (``key``, ``text``; equal keys mean equal texts) that are similar to another one.
+
+    A bucket of more than ``group_texts`` different texts is compared in parts. That joins almost all of its similar texts;
+    those that are still apart then meet the whole bucket, so no link is lost.
+    """
+    keys = stored(band_keys(texts, width, *tune_bands(similarity, recall)), "bands")
+    members = keys.select(F.explode("bands").alias("bucket"), "key")
+    # Buckets with the same members are compared once.
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("who"), F.min("key").alias("leader")).where("n > 1")
+    buckets = stored(buckets.groupBy("n", "who").agg(F.min_by("leader", "bucket").alias("leader"), F.min("bucket").alias("bucket")), "buckets")
+    parts = F.ceil(F.col("n") / group_texts)
+    # A large bucket is dealt out in parts, in another way for each band; its leader joins every part and so links them.
+    dealt = members.join(broadcast_if_small(buckets.select("bucket", "n")), "bucket").select("bucket", F.pmod(F.xxhash64("key", "bucket"), parts).alias("part"), "key")
+    large = buckets.where(F.col("n") > group_texts)
+    leaders = large.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), F.col("leader").alias("key"))
+    links = links_in_groups(stored(dealt.union(leaders).distinct(), "candidates"), texts, similarity, width)
+    classes = components(links)
+    if large.isEmpty():
+        return classes
+    rest = stored(still_apart(members, large.select("bucket", "n"), classes, group_texts), "apart-candidates")
+    if rest.isEmpty():
+        return classes
+    known = classes.select(F.col("key").alias("a"), F.col("class_key").alias("b"))
+    return components(links_in_groups(rest, texts, similarity, width).union(known))
