@@ -13,24 +13,25 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masterkit.llm.similar_texts import text_key
 from masterkit.llm.storage import broadcast_if_small, stored
-from masterkit.llm.textbytes import SpanHasher, Texts, pieces, text_bytes
+from masterkit.llm.textbytes import SpanHasher, Texts, mix, pieces, text_bytes
 
-SUFFIXES_AT_ONCE = 50_000
+CONTEXTS_AT_ONCE = 200_000
 LOW = np.uint64((1 << 24) - 1)
 
 
-def anchors(texts: Texts, gram: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def anchors(texts: Texts, hashed: SpanHasher, gram: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors: for each string of ``min_bytes``, the first of its least-hashed grams."""
     n = len(texts.data)
     if n < min_bytes:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     at = np.arange(n - gram + 1)
-    hashes = SpanHasher(texts.data)(at, at + gram)
+    hashes = hashed(at, at + gram)
     least, width, window = (hashes & ~LOW) | (at.astype(np.uint64) & LOW), 1, min_bytes - gram + 1
     while width * 2 <= window:
         least = np.minimum(least[:-width], least[width:])
@@ -41,6 +42,14 @@ def anchors(texts: Texts, gram: int, min_bytes: int) -> tuple[np.ndarray, np.nda
     return found, hashes[found].view(np.int64)
 
 
+def beyond_two(keys: np.ndarray) -> np.ndarray:
+    """Marks every value that two earlier ones equal."""
+    order = np.argsort(keys, kind="stable")
+    marks = np.zeros(len(keys), bool)
+    marks[order[2:]] = keys[order[2:]] == keys[order[:-2]]
+    return marks
+
+
 def binary_rows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> pa.Array:
     """The bytes from each start on, read forwards (``step`` 1) or backwards (-1)."""
     ends = np.cumsum(lengths)
@@ -111,20 +120,26 @@ def repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     def list_grams(batches):
         for batch in batches:
             for part in pieces(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(anchors(part, gram, min_bytes)[1])], ["gram"])
+                yield pa.RecordBatch.from_arrays([pa.array(anchors(part, SpanHasher(part.data), gram, min_bytes)[1])], ["gram"])
 
     def list_suffixes(batches):
         for batch in batches:
             for part in pieces(batch.column(1)):
-                at, hashes = anchors(part, gram, min_bytes)
+                hashed = SpanHasher(part.data)
+                at, hashes = anchors(part, hashed, gram, min_bytes)
                 owner = part.owner(at)
+                before = np.minimum(side, at - part.offsets[owner])
+                after = np.minimum(side, part.offsets[owner + 1] - at - gram)
+                # Two suffixes stand for all with the same surroundings; the others are repeats as they are and travel without them.
+                known = beyond_two(mix(hashed(at - before, at + gram + after) + before.astype(np.uint64)))
+                starts = at - part.offsets[owner]
+                deal = np.where(known, mix(starts + owner).view(np.int64), hashes)
                 for some in np.array_split(np.arange(len(at)), len(at) // 20_000 + 1):
-                    places, texts_of = at[some], owner[some]
-                    before = np.minimum(side, places - part.offsets[texts_of])
-                    after = np.minimum(side, part.offsets[texts_of + 1] - places - gram)
+                    kept = ~known[some]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(texts_of + part.first)), pa.array(hashes[some]), pa.array(places - part.offsets[texts_of]), binary_rows(part.data, places - 1, before, -1), binary_rows(part.data, places + gram, after)],
-                        ["text_key", "gram", "at", "left", "right"])
+                        [batch.column(0).take(pa.array(owner[some] + part.first)), pa.array(hashes[some]), pa.array(deal[some]), pa.array(known[some]), pa.array((starts - before)[some]), pa.array((starts + gram + after)[some]),
+                         binary_rows(part.data, at[some] - 1, before[some] * kept, -1), binary_rows(part.data, at[some] + gram, after[some] * kept)],
+                        ["text_key", "gram", "deal", "known", "start", "end", "left", "right"])
 
     def padded(column):
         data, offsets = text_bytes(column)
@@ -133,36 +148,52 @@ def repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         table[np.arange(side) < sizes[:, None]] = data
         return table, sizes
 
+    def whole(table):
+        """Repeats that reach as far as the surroundings kept of each suffix."""
+        return table.select(["gram", "text_key", "start", "end"]).rename_columns(["repeat", "text_key", "start", "end"]).to_batches()
+
     def match(batches):
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
+            yield from whole(table.filter(table.column("known")))
+            table = table.filter(pc.invert(table.column("known")))
+            recent = table if held is None else pa.concat_tables([held.slice(max(0, len(held) - 2)), table])
+            # Suffixes with the same surroundings follow one another; two of them are enough to be compared with others.
+            same = np.ones(max(0, len(recent) - 1), bool)
+            for name in ("gram", "left", "right"):
+                column = recent.column(name).combine_chunks()
+                same &= pc.equal(column.slice(1), column.slice(0, len(same))).to_numpy(zero_copy_only=False)
+            third = np.concatenate([np.zeros(min(2, len(recent)), bool), same[1:] & same[:-1]])
+            yield from whole(recent.filter(pa.array(third)))
+            recent = recent.filter(pa.array(~third))
+            held = recent if held is None else pa.concat_tables([held.slice(0, max(0, len(held) - 2)), recent])
             grams = held.column("gram").to_numpy()
-            # An anchor's suffixes stay together, unless they are too many; any part of those has partners enough.
-            whole = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
-            if len(grams) - whole > SUFFIXES_AT_ONCE:
-                whole = len(grams)
-            if whole:
-                yield from matched(held.slice(0, whole))
-                held = held.slice(whole)
+            # An anchor's suffixes stay together, unless too many have surroundings of their own.
+            ready = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
+            if len(grams) - ready > CONTEXTS_AT_ONCE:
+                ready = len(grams)
+            if ready:
+                yield from matched(held.slice(0, ready))
+                held = held.slice(ready)
         if held is not None and len(held):
             yield from matched(held)
 
     def matched(table):
         table = table.combine_chunks()
-        gram_of, at = table.column("gram").to_numpy(), table.column("at").to_numpy()
-        if len(at) < 2:
+        gram_of = table.column("gram").to_numpy()
+        if len(gram_of) < 2:
             return
         (left, left_size), (right, right_size) = (padded(table.column(c).chunk(0)) for c in ("left", "right"))
+        at = table.column("start").to_numpy() + left_size
         which, before, after = maximal_repeats(gram_of, right, right_size, left, left_size, side)
         yield pa.RecordBatch.from_arrays(
             [pa.array(gram_of[which]), table.column("text_key").chunk(0).take(pa.array(which)), pa.array(at[which] - before), pa.array(at[which] + gram + after)], ["repeat", "text_key", "start", "end"])
 
     again = docs.select("text").mapInArrow(list_grams, "gram long").groupBy("gram").count().where("count > 1").select("gram")
-    suffixes = texts.mapInArrow(list_suffixes, "text_key binary, gram long, at long, left binary, right binary")
+    suffixes = texts.mapInArrow(list_suffixes, "text_key binary, gram long, deal long, known boolean, start long, end long, left binary, right binary")
     suffixes = suffixes.join(broadcast_if_small(stored(again, "anchors"), 2_000_000), "gram")
-    return suffixes.repartition("gram").sortWithinPartitions("gram", "right").mapInArrow(match, "repeat long, text_key binary, start long, end long")
+    return suffixes.repartition("deal").sortWithinPartitions("gram", "right", "left").mapInArrow(match, "repeat long, text_key binary, start long, end long")
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
