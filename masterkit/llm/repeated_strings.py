@@ -25,21 +25,28 @@ CONTEXTS_AT_ONCE = 200_000
 LOW = np.uint64((1 << 24) - 1)
 
 
-def anchors(texts: Texts, hashed: SpanHasher, gram: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors: for each string of ``min_bytes``, the first of its least-hashed grams."""
+def anchored(texts: Texts, hashed: SpanHasher, gram: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start of each string of ``length`` and the place and hash of its anchor, the first of its least-hashed grams."""
     n = len(texts.data)
-    if n < min_bytes:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if n < length:
+        return (np.zeros(0, np.int64),) * 3
     at = np.arange(n - gram + 1)
     hashes = hashed(at, at + gram)
-    least, width, window = (hashes & ~LOW) | (at.astype(np.uint64) & LOW), 1, min_bytes - gram + 1
+    least, width, window = (hashes & ~LOW) | (at.astype(np.uint64) & LOW), 1, length - gram + 1
     while width * 2 <= window:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    least = np.minimum(least[: n - min_bytes + 1], least[window - width :][: n - min_bytes + 1])
-    starts = np.flatnonzero(np.repeat(texts.offsets[1:], np.diff(texts.offsets))[: len(least)] - at[: len(least)] >= min_bytes)
-    found = np.unique(starts + (((least[starts] & LOW) - starts.astype(np.uint64)) & LOW).astype(np.int64))
-    return found, hashes[found].view(np.int64)
+    least = np.minimum(least[: n - length + 1], least[window - width :][: n - length + 1])
+    starts = np.flatnonzero(np.repeat(texts.offsets[1:], np.diff(texts.offsets))[: len(least)] - at[: len(least)] >= length)
+    places = starts + (((least[starts] & LOW) - starts.astype(np.uint64)) & LOW).astype(np.int64)
+    return starts, places, hashes[places].view(np.int64)
+
+
+def anchors(texts: Texts, hashed: SpanHasher, gram: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the anchors of all strings of ``length``."""
+    _, places, hashes = anchored(texts, hashed, gram, length)
+    found, first = np.unique(places, return_index=True)
+    return found, hashes[first]
 
 
 def beyond_two(keys: np.ndarray) -> np.ndarray:
