@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs carry a guarantee: at most a stated share of good documents is rejected per stratum.
 
-Each rule gives a document a level from 0 (fine) to 1000. Labelled good documents show how many a cutoff would reject.
-Cutoffs are tried from the mildest on; one is certified while the exact binomial test rules out that more than the
-allowed share of all good documents of that stratum reaches it. The allowed share is divided among the rules, and the
-error probability among all rules and strata (Bonferroni); trying cutoffs in a fixed order needs no further correction.
+Each rule gives a document a level from 0 (fine) to 1000, on a fixed scale that makes the rules comparable; a document's
+worst level counts. Labelled good documents show how many a cutoff would reject. Cutoffs are tried from the mildest on; one
+is certified while the exact binomial test rules out that more than the allowed share of all good documents of that stratum
+reaches it. The error probability is divided among the strata that have enough labels for any cutoff (Bonferroni); trying
+cutoffs in a fixed order needs no further correction.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from masterkit.llm.storage import broadcast_if_small, stored
 from masterkit.llm.textbytes import SpanHasher, Texts, is_space, mix, pieces, word_spans
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_digits")
-RULES = ("symbols", "repeated_lines", "repeated_words", "long_words", "short_words", "capitals", "digits")
+# What each rule measures has the level 500 here: common limits for web texts, which don't depend on the labels.
+RULES = {"symbols": 0.1, "repeated_lines": 0.3, "repeated_words": 0.5, "long_words": 5.0, "short_words": 2.0, "capitals": 0.3, "digits": 0.2}
 
 
 def text_measures(texts: Texts) -> np.ndarray:
@@ -90,10 +92,10 @@ def rule_levels() -> Column:
     mean = F.col("word_chars") / words
     shares = {
         "symbols": F.col("n_symbols") / chars, "repeated_lines": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-        "repeated_words": F.col("n_repeat_words") / words, "long_words": (mean - 4) / 16, "short_words": (6 - mean) / 6,
+        "repeated_words": F.col("n_repeat_words") / words, "long_words": F.greatest(mean - 5, F.lit(0.0)), "short_words": F.greatest(5 - mean, F.lit(0.0)),
         "capitals": F.col("n_capitals") / chars, "digits": F.col("n_digits") / chars,
     }
-    level = [F.floor(1000 * F.greatest(F.lit(0.0), F.least(F.lit(1.0), shares[r]))).cast("int") for r in RULES]
+    level = [F.floor(1000 * shares[rule] / (shares[rule] + limit)).cast("int") for rule, limit in RULES.items()]
     return F.map_from_arrays(F.array(*map(F.lit, RULES)), F.array(*level))
 
 
@@ -120,29 +122,28 @@ def certified_cutoff(levels: list[int], counts: list[int], share: float, error:
 
 
 def certified_cutoffs(measured: DataFrame, good: DataFrame, max_rejected: float = 0.02, error: float = 0.05) -> DataFrame:
-    """One row per stratum with a map of rule to cutoff; a rule that cannot be certified is left out.
+    """``stratum`` and ``cutoff``, the level from which on any rule rejects; a stratum with too few labels to certify one is left out.
 
     ``measured``: ``doc_id``, ``stratum`` and the text measures; ``good``: ``doc_id`` of labelled good documents.
     """
     holdout = measured.join(good.select("doc_id").distinct(), "doc_id", "left_semi").where(~base_failed())
-    counts = holdout.select("stratum", F.explode(rule_levels()).alias("rule", "level")).groupBy("stratum", "rule", "level").count()
-    counts = stored(counts, "rule-levels")
-    tests = max(1, counts.select("stratum").distinct().count()) * len(RULES)
+    counts = stored(holdout.select("stratum", F.array_max(F.map_values(rule_levels())).alias("level")).groupBy("stratum", "level").count(), "worst-levels")
+    # Strata are left out by their size alone, which says nothing about their levels.
+    least = math.log(error) / math.log1p(-max_rejected)
+    tests = max(1, counts.groupBy("stratum").agg(F.sum("count").alias("n")).where(F.col("n") >= least).count())
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
-        cutoff = certified_cutoff(group.level.tolist(), group["count"].tolist(), max_rejected / len(RULES), error / tests)
-        return pd.DataFrame({"stratum": group.stratum[:1], "rule": group.rule[:1], "cutoff": [cutoff]}).dropna()
+        cutoff = certified_cutoff(group.level.tolist(), group["count"].tolist(), max_rejected, error / tests)
+        return pd.DataFrame({"stratum": group.stratum[:1], "cutoff": [cutoff]}).dropna()
 
-    chosen = counts.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff int")
-    return stored(chosen.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")), "cutoffs")
+    return stored(counts.groupBy("stratum").applyInPandas(choose, "stratum string, cutoff int"), "cutoffs")
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Add ``base_failed``, ``failed_rules`` and ``kept`` to measured rows; a stratum without cutoffs has only the base rules."""
-    levels = rule_levels()
+    """Add ``base_failed``, ``failed_rules`` and ``kept`` to measured rows; a stratum without a cutoff has only the base rules."""
     joined = measured.join(broadcast_if_small(cutoffs), "stratum", "left")
-    failed = F.map_keys(F.map_filter(F.coalesce("cutoffs", F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<int>"))), lambda rule, cutoff: levels[rule] >= cutoff))
-    return joined.withColumn("base_failed", base_failed()).withColumn("failed_rules", F.when(F.col("base_failed"), F.array().cast("array<string>")).otherwise(failed)).withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)).drop("cutoffs")
+    failed = F.map_keys(F.map_filter(rule_levels(), lambda rule, level: F.coalesce(level >= F.col("cutoff"), F.lit(False))))
+    return joined.withColumn("base_failed", base_failed()).withColumn("failed_rules", F.when(F.col("base_failed"), F.array().cast("array<string>")).otherwise(failed)).withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)).drop("cutoff")
 
 
 def quality_report(docs: DataFrame, labels: DataFrame, **limits) -> DataFrame:
@@ -156,7 +157,7 @@ def quality_report(docs: DataFrame, labels: DataFrame, **limits) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, **limits) -> DataFrame:
-    """The rows of ``docs`` that pass the base rules and all certified cutoffs, with their columns as they were."""
+    """The rows of ``docs`` that pass the base rules and the certified cutoff, with their columns as they were."""
     measured = measure(docs)
     cutoffs = certified_cutoffs(measured.select("row.doc_id", "stratum", *MEASURES), labels.where("quality = 1"), **limits)
     return judge(measured, cutoffs).where("kept").select("row.*")
