@@ -5,6 +5,8 @@ half the set length within any window, the one with the least hash. Equal passag
 meets itself at one, and only suffixes at anchors that occur again are sorted. Within an anchor's suffixes, neighbours'
 common prefixes give the tree of common-prefix intervals by one scan with a stack. An interval is a group of occurrences
 that go on alike to the right; how far its members agree to the left, where they differ, bounds the maximal repeats.
+The suffixes at one anchor are compared in memory. Where an anchor has too many of them, the strings of the set length that
+picked it are counted by hash instead.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from masterkit.llm.similar_texts import text_key
 from masterkit.llm.storage import broadcast_if_small, stored
 from masterkit.llm.textbytes import SpanHasher, Texts, mix, pieces, text_bytes
 
-CONTEXTS_AT_ONCE = 200_000
+SUFFIXES_AT_ONCE = 200_000
 LOW = np.uint64((1 << 24) - 1)
 
 
@@ -112,13 +114,35 @@ def maximal_repeats(gram: np.ndarray, right: np.ndarray, right_size: np.ndarray,
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def strings_at(texts: DataFrame, grams: np.ndarray, gram: int, min_bytes: int) -> DataFrame:
+    """Every string of ``min_bytes`` whose anchor is one of ``grams`` and that occurs again, in the columns of ``repeated_strings``."""
+
+    def list_strings(batches):
+        for batch in batches:
+            for part in pieces(batch.column(1)):
+                hashed = SpanHasher(part.data)
+                starts, _, hashes = anchored(part, hashed, gram, min_bytes)
+                wanted = np.isin(hashes, grams)
+                starts, hashes = starts[wanted], hashes[wanted]
+                owner = part.owner(starts)
+                for some in np.array_split(np.arange(len(starts)), len(starts) // 100_000 + 1):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(hashes[some]), batch.column(0).take(pa.array(owner[some] + part.first)), pa.array((starts - part.offsets[owner])[some]), pa.array(hashed(starts[some], starts[some] + min_bytes).view(np.int64))],
+                        ["repeat", "text_key", "start", "string"])
+
+    strings = stored(texts.mapInArrow(list_strings, "repeat long, text_key binary, start long, string long"), "frequent-strings")
+    again = stored(strings.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
+    return strings.join(broadcast_if_small(again, 2_000_000), "string").select("repeat", "text_key", "start", (F.col("start") + min_bytes).alias("end"))
+
+
+def repeated_strings(docs: DataFrame, min_bytes: int = 400, at_once: int = SUFFIXES_AT_ONCE) -> DataFrame:
     """Occurrences of maximal repeats of at least ``min_bytes`` bytes: ``repeat`` (the anchor they share), ``text_key`` of the
     text, ``start`` and ``end`` (bytes of its UTF-8 form, end exclusive). Together they cover every byte that lies in a
     string of ``min_bytes`` that also starts elsewhere.
 
     Occurrences in equal texts are listed once. NULL, empty and short texts have none; an empty table gives no rows.
-    A repeat longer than ``2 * min_bytes`` is listed in overlapping parts, one for each anchor.
+    A repeat longer than ``2 * min_bytes`` is listed in overlapping parts, one for each anchor; at an anchor with more than
+    ``at_once`` suffixes, every string of ``min_bytes`` is listed by itself.
     """
     gram = min_bytes // 2
     side = min_bytes - gram
@@ -176,10 +200,8 @@ def repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
             recent = recent.filter(pa.array(~third))
             held = recent if held is None else pa.concat_tables([held.slice(0, max(0, len(held) - 2)), recent])
             grams = held.column("gram").to_numpy()
-            # An anchor's suffixes stay together, unless too many have surroundings of their own.
+            # An anchor's suffixes stay together.
             ready = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
-            if len(grams) - ready > CONTEXTS_AT_ONCE:
-                ready = len(grams)
             if ready:
                 yield from matched(held.slice(0, ready))
                 held = held.slice(ready)
@@ -197,16 +219,19 @@ def repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         yield pa.RecordBatch.from_arrays(
             [pa.array(gram_of[which]), table.column("text_key").chunk(0).take(pa.array(which)), pa.array(at[which] - before), pa.array(at[which] + gram + after)], ["repeat", "text_key", "start", "end"])
 
-    again = docs.select("text").mapInArrow(list_grams, "gram long").groupBy("gram").count().where("count > 1").select("gram")
+    again = stored(docs.select("text").mapInArrow(list_grams, "gram long").groupBy("gram").count().where("count > 1"), "anchors")
     suffixes = texts.mapInArrow(list_suffixes, "text_key binary, gram long, deal long, known boolean, start long, end long, left binary, right binary")
-    suffixes = suffixes.join(broadcast_if_small(stored(again, "anchors"), 2_000_000), "gram")
-    return suffixes.repartition("deal").sortWithinPartitions("gram", "right", "left").mapInArrow(match, "repeat long, text_key binary, start long, end long")
+    suffixes = suffixes.join(broadcast_if_small(again.where(F.col("count") <= at_once).select("gram"), 2_000_000), "gram")
+    found = suffixes.repartition("deal").sortWithinPartitions("gram", "right", "left").mapInArrow(match, "repeat long, text_key binary, start long, end long")
+    # There is at most one such anchor for each ``at_once`` suffixes of the corpus, so their list is short.
+    frequent = np.array([r.gram for r in again.where(F.col("count") > at_once).select("gram").collect()], np.int64)
+    return found.union(strings_at(texts, frequent, gram, min_bytes)) if len(frequent) else found
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, min_bytes: int = 400, **options) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and
     ``kept_sha256`` of what is left after removing all repeated strings. A NULL text counts as empty."""
-    spans = repeated_strings(docs, min_bytes).groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = repeated_strings(docs, min_bytes, **options).groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     joined = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), text_key(F.col("text")).alias("text_key")).join(spans, "text_key", "left").select("doc_id", "text", "spans")
 
     def cut(batches):
