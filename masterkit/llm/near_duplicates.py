@@ -1,4 +1,4 @@
-"""Near-duplicate documents, found by weighted MinHash (see ``similar_texts``)."""
+"""Near-duplicate documents, found by MinHash (see ``similar_texts``)."""
 
 from __future__ import annotations
 

@@ -1,9 +1,9 @@
-"""Classes of similar texts: weighted MinHash signatures from hashed darts, banded joins, exact checks, components.
+"""Classes of similar texts: MinHash signatures from hashed darts, banded joins, exact checks, components.
 
-A text is the weighted set of its runs of five words in lower case; a run that occurs ``c`` times weighs
-``1 + floor(log2(c))``. Darts fall on each unit of weight at hashed times, the same for every text that has that unit, and
-each dart belongs to one coordinate of the signature. The earliest dart of a coordinate is its value, so two texts agree
-there with the probability of their weighted similarity. Only darts up to a time that suits the text's weight are thrown.
+A text is the set of its runs of five words in lower case, however often each occurs. Darts fall on each run at hashed
+times, the same for every text that has that run, and each dart belongs to one coordinate of the signature. The earliest
+dart of a coordinate is its value, so two texts agree there with the probability of their Jaccard similarity, which the exact
+check measures too. Only darts up to a time that suits the size of the set are thrown.
 """
 
 from __future__ import annotations
@@ -33,21 +33,19 @@ def tune_bands(similarity: float, recall: float, most: int = 80) -> tuple[int, i
     return fits[-1]
 
 
-def word_runs(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct word runs of each text, by text: hash, text and count."""
+def word_runs(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct word runs of each text, by text: hash and text."""
     starts, ends = word_spans(texts)
     runs, owner = shingle_hashes(SpanHasher(lower_ascii(texts.data))(starts, ends), texts.owner(starts), width)
     order = np.lexsort((runs, owner))
     runs, owner = runs[order], owner[order]
     new = np.flatnonzero(np.concatenate([[True], (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])])) if len(runs) else np.zeros(0, np.int64)
-    return runs[new], owner[new], np.diff(np.concatenate([new, [len(runs)]]))
+    return runs[new], owner[new]
 
 
-def dart_signatures(elements: np.ndarray, owner: np.ndarray, weights: np.ndarray, n: int, size: int) -> np.ndarray:
-    """Signatures of ``n`` weighted sets (0 throughout for an empty one). ``weights`` are whole numbers."""
-    units = np.repeat(elements, weights)
-    level = np.arange(len(units)) - np.repeat(np.cumsum(weights) - weights, weights)
-    units, owner = mix(units + level.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)), np.repeat(owner, weights)
+def dart_signatures(elements: np.ndarray, owner: np.ndarray, n: int, size: int) -> np.ndarray:
+    """Signatures of ``n`` sets (0 throughout for an empty one)."""
+    elements = mix(elements)
     total = np.bincount(owner, minlength=n)
     signature = np.zeros(n * size, np.uint64)
     until = size * (math.log(size) + 2) / np.maximum(total, 1)
@@ -57,7 +55,7 @@ def dart_signatures(elements: np.ndarray, owner: np.ndarray, weights: np.ndarray
         time, turn, thrown = np.zeros(len(at)), 0, []
         while len(at):
             turn += 1
-            dart = mix(units[at] + np.uint64(turn * 0x9E3779B97F4A7C15 % 2**64))
+            dart = mix(elements[at] + np.uint64(turn * 0x9E3779B97F4A7C15 % 2**64))
             time = time - np.log(((dart >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53)
             hits = time < until[owner[at]]
             at, time = at[hits], time[hits]
@@ -77,9 +75,8 @@ def band_keys(texts: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             for part in pieces(batch.column(1), SIGNED_BYTES):
-                elements, owner, counts = word_runs(part, width)
-                weights = 1 + np.log2(counts).astype(np.int64)
-                signature = dart_signatures(elements, owner, weights, len(part), bands * rows).reshape(len(part), bands, rows)
+                elements, owner = word_runs(part, width)
+                signature = dart_signatures(elements, owner, len(part), bands * rows).reshape(len(part), bands, rows)
                 band = np.tile(np.arange(bands, dtype=np.uint64), (len(part), 1))
                 for row in range(rows):
                     band = mix(band * np.uint64(31) + signature[:, :, row])
@@ -96,7 +93,7 @@ def run_sets(texts: DataFrame, width: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             for part in pieces(batch.column(1)):
-                elements, owner, _ = word_runs(part, width)
+                elements, owner = word_runs(part, width)
                 ends = np.searchsorted(owner, np.arange(len(part) + 1))
                 hashes = elements.astype(np.uint32)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), pa.array([hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())], ["key", "runs"])
