@@ -2,7 +2,8 @@
 
 A byte-pair vocabulary packs several characters of prose, code or names into a token, but little more than one of a
 random string. Long strings with few characters per token are therefore reported as ``random``, after setting aside what
-is random and yet harmless: digests of the usual lengths, UUIDs, plain numbers, and names made of words and numbers.
+is random and yet harmless: digests of the usual lengths, UUIDs, plain numbers, and names made of words and numbers, if the
+vocabulary shortens the words.
 """
 
 from __future__ import annotations
@@ -24,9 +25,19 @@ KINDS = ("assign", "access", "hex", "random")
 HARMLESS = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"  # MD5, SHA-1 and SHA-2 digests
     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"  # UUID
-    r"|[0-9+/_=-]+"  # numbers, dates, rules
-    r"|[+/_=-]*(?:[a-z]+[0-9]{0,4}|[0-9]+)(?:[+/_=-]+(?:[a-z]+[0-9]{0,4}|[0-9]+))*[+/_=-]*)",  # words and numbers
+    r"|[0-9+/_=-]+)",  # numbers, dates, rules
     re.IGNORECASE)
+NAME = re.compile(r"[+/_=-]*(?:[a-z]+[0-9]{0,4}|[0-9]+)(?:[+/_=-]+(?:[a-z]+[0-9]{0,4}|[0-9]+))*[+/_=-]*", re.IGNORECASE)
+LETTERS = re.compile(r"[A-Za-z]{3,}")  # shorter words cannot be shortened, and hold little
+CASED = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+
+
+def is_name(text: str, tokenizer: ColumnTokenizer, chars_per_token: float) -> bool:
+    """Whether ``text`` is made of numbers and of words, also in camel case, that have enough characters per token."""
+    if not NAME.fullmatch(text):
+        return False
+    words = [part for word in LETTERS.findall(text) for part in CASED.findall(word)]
+    return sum(map(len, words)) >= chars_per_token * sum(len(tokenizer.encode(word)) for word in words)
 
 
 def secret_spans(text: str, tokenizer: ColumnTokenizer, chars_per_token: float) -> list[tuple[int, int, int]]:
@@ -38,7 +49,7 @@ def secret_spans(text: str, tokenizer: ColumnTokenizer, chars_per_token: float)
     for m in CANDIDATE.finditer(text):
         if HARMLESS.fullmatch(m[0]) or any(start < m.end() and m.start() < end for start, _, end in known):
             continue
-        if len(m[0]) < chars_per_token * len(tokenizer.encode(m[0])):
+        if len(m[0]) < chars_per_token * len(tokenizer.encode(m[0])) and not is_name(m[0], tokenizer, chars_per_token):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
