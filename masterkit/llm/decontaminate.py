@@ -1,8 +1,9 @@
 """Find documents that hold benchmark items, also with other numbers, names or units put in.
 
-Texts become templates: numbers, names and units turn into typed slots, all other words stay, in lower case. Every run of
-``WINDOW`` template words of an item is looked up among runs that lie end to end in the documents, which finds any copied
-passage of ``2 * WINDOW - 1`` words with few rows. A hit tells how item and document line up. The words of the aligned
+Texts become templates: numbers, names and units turn into typed slots, all other words stay, in lower
+case. Every run of ``WINDOW`` template words of an item is looked up among runs that lie end to end in the documents, which
+finds any copied passage of ``2 * WINDOW - 1`` words with few rows; for shorter items, runs from every word of the documents
+are looked up. Short items are also looked up whole, word for word, which finds those of less than ``WINDOW`` words. A hit tells how item and document line up. The words of the aligned
 passage are then compared one by one: enough of the item's template must be there, and each slot value of the item must
 always stand for the same value in the document, as in a re-parameterised question.
 """
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from masterkit.llm.storage import broadcast_if_small, stored
 
 WINDOW = 7
+SHORT = 2 * WINDOW - 1
+PLAIN_WORDS = r"\p{L}[\p{L}\p{M}]*|\p{N}+(?:[.,]\p{N}+)*"
 # A word that opens a sentence keeps the mark before it, to tell its capital from that of a name.
 WORDS = r"(?:[.!?:\n][\s\"'(]*)?\p{L}[\p{L}\p{M}]*|\p{N}+(?:[.,]\p{N}+)*"
 UNITS = (
@@ -50,16 +53,35 @@ def windows(texts: DataFrame, key: str, step: int) -> DataFrame:
     return template.select(key, F.explode(F.transform(starts, lambda at: F.struct(at.alias("at"), window_hash(F.col("template"), at).alias("hash")))).alias("w")).select(key, "w.*")
 
 
+def whole_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id`` and ``item_id`` where a document has all words of an item of less than ``SHORT`` words, in any case."""
+
+    def words(texts, key):
+        return texts.select(key, F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(PLAIN_WORDS), F.lit(0)).alias("words"))
+
+    short = words(items, "item_id").where(F.size("words").between(1, SHORT - 1))
+    short = stored(short.select("item_id", F.size("words").alias("n"), F.xxhash64(F.array_join("words", " ")).alias("hash")), "short-items")
+    sizes = sorted(r.n for r in short.select("n").distinct().collect())
+    if not sizes:
+        return docs.select("doc_id").crossJoin(items.select("item_id")).where("false")
+    starts = words(docs, "doc_id").select("doc_id", "words", F.explode(F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)))).alias("at"))
+    runs = F.array(*[F.when(F.col("at") + n - 1 <= F.size("words"), F.xxhash64(F.array_join(F.slice("words", F.col("at"), n), " "))) for n in sizes])
+    return starts.select("doc_id", F.explode(runs).alias("hash")).join(broadcast_if_small(short), "hash").select("doc_id", "item_id").distinct()
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.7) -> DataFrame:
     """One row for each document and benchmark item found in it: ``doc_id``, ``item_id``, ``share`` of the item's template
     words that the document has in place, and ``changed``, the number of slots with other values.
 
-    An item found in several places counts by its best. Texts that are NULL, empty or shorter than ``WINDOW`` words match
-    nothing; repeated rows give one result; empty tables give none. Columns other than the ids and texts are ignored.
+    An item found in several places counts by its best. Items of less than ``WINDOW`` words are found word for word only, as
+    their templates fit many sentences. Texts that are NULL or empty match nothing; repeated rows give one result; empty tables give none. Columns other than the ids and texts are ignored.
     """
     items = benchmark.select("item_id", "text").distinct()
     asked = stored(windows(items, "item_id", 1).distinct(), "item-windows").withColumnRenamed("at", "item_at")
     hits = windows(docs, "doc_id", WINDOW).join(broadcast_if_small(asked), "hash")
+    short = stored(asked.join(items.where(F.size(surface_words(F.col("text"))) < SHORT).select("item_id"), "item_id", "left_semi"), "short-item-windows")
+    if not short.isEmpty():
+        hits = hits.unionByName(windows(docs, "doc_id", 1).join(broadcast_if_small(short), "hash"))
     places = stored(hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "aligned-items")
 
     # Compare word by word, reading again only the texts that have a hit.
@@ -77,6 +99,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.7)
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s["template"], s["asked"]))))
     changed = F.size(F.filter("slots", lambda s: s["asked"] != s["given"]))
     matches = passages.where(consistent & (F.col("share") >= min_share)).select("doc_id", "item_id", "share", changed.alias("changed"))
+    matches = matches.union(whole_items(docs, items).select("doc_id", "item_id", F.lit(1.0), F.lit(0)))
     return matches.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min("changed").alias("changed"))
 
 
