@@ -1,6 +1,6 @@
 """Find documents that hold benchmark items, also with other numbers, names or units put in.
 
-Texts become templates: numbers, names and units turn into typed slots, all other words stay, in lower
+Texts become templates: numbers, names of any number of words and units turn into typed slots, all other words stay, in lower
 case. Every run of ``WINDOW`` template words of an item is looked up among runs that lie end to end in the documents, which
 finds any copied passage of ``2 * WINDOW - 1`` words with few rows; for shorter items, runs from every word of the documents
 are looked up. Short items are also looked up whole, word for word, which finds those of less than ``WINDOW`` words. A hit tells how item and document line up. The words of the aligned
@@ -18,8 +18,8 @@ from masterkit.llm.storage import broadcast_if_small, stored
 WINDOW = 7
 SHORT = 2 * WINDOW - 1
 PLAIN_WORDS = r"\p{L}[\p{L}\p{M}]*|\p{N}+(?:[.,]\p{N}+)*"
-# A word that opens a sentence keeps the mark before it, to tell its capital from that of a name.
-WORDS = r"(?:[.!?:\n][\s\"'(]*)?\p{L}[\p{L}\p{M}]*|\p{N}+(?:[.,]\p{N}+)*"
+# Capitalised words in a row are one name. A word that opens a sentence keeps the mark before it, to tell its capital from that of a name.
+WORDS = r"\p{Lu}[\p{L}\p{M}]*(?:[ \t]+\p{Lu}[\p{L}\p{M}]*)+|(?:[.!?:\n][\s\"'(]*)?\p{L}[\p{L}\p{M}]*|\p{N}+(?:[.,]\p{N}+)*"
 UNITS = (
     "mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "yard", "yards", "mile", "miles", "meter", "meters", "metre", "metres",
     "mg", "g", "kg", "gram", "grams", "kilogram", "kilograms", "ounce", "ounces", "pound", "pounds", "ton", "tons", "ml", "l", "liter",
