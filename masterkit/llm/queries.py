@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from masterkit.llm import chat_format, decontaminate, language_model, near_duplicates, packing, quality, repeated_paragraphs, repeated_strings, secret_scan, training_order
+from masterkit.llm import (
+    chat_format,
+    decontaminate,
+    fingerprints,
+    language_model,
+    near_duplicates,
+    packing,
+    quality,
+    ranked_search,
+    repeated_paragraphs,
+    repeated_strings,
+    secret_scan,
+    training_order,
+    vector_codes,
+)
 from masterkit.llm.storage import new_folder
 from masterkit.session import read_table
 
@@ -77,3 +93,24 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     scored = language_model.score_texts(read_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document, in hexadecimal digits, and the component of documents with similar ones."""
+    classes = fingerprints.fingerprint_classes(read_table(spark, folder, "documents"))
+    return classes.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as eight codes, what that loses for it and for all vectors of its label, and a digest of the codebooks."""
+    vectors = read_table(spark, folder, "embeddings")
+    codebooks = vector_codes.train_codebooks(vectors)
+    coded = vector_codes.with_group_error(vector_codes.encode_vectors(vectors, codebooks), "label")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.select("row.vec_id", F.lower(F.hex("codes")).alias("code"), "error", F.col("group_error").alias("label_error"), F.lit(digest).alias("codebooks_sha256"))
+
+
+def best_documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    ranked = ranked_search.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return ranked.select("item.item_id", "rank", "doc_id", "score")
