@@ -39,6 +39,7 @@ def merge_by_key(
     insert_from_patches: bool = False,
     source: DataFrame | None = None,
     patch_flag: str | None = None,
+    id_floor: int = 0,
 ) -> DataFrame:
     """The next state of ``target`` after upserts and patches, applied in ``order_col`` order per key.
 
@@ -51,7 +52,7 @@ def merge_by_key(
 
     ``order_col`` must be comparable (a number or a struct) and present in both source frames. Rows with a NULL key
     are never applied. Instead of two frames, one ``source`` frame can carry both kinds, with the boolean column
-    ``patch_flag`` marking patches; it is then scanned once.
+    ``patch_flag`` marking patches; it is then scanned once. ``id_floor`` is the greatest id in use outside ``target``.
     """
     patch_cols = patch_cols or []
     tcols = target.columns
@@ -161,6 +162,6 @@ def merge_by_key(
     shaped = shaped.checkpoint(eager=True)
     existing = shaped.where(F.col("_existing")).select(*tcols)
     new = shaped.where(~F.col("_existing"))
-    start = max_id((target, id_col))
+    start = max(max_id((target, id_col)), id_floor)
     new_ids = assign_ids(new.drop(id_col, "_existing"), [F.col("_first"), F.col(key)], start, id_col).select(*tcols)
     return existing.unionByName(new_ids)

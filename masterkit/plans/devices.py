@@ -17,8 +17,9 @@ from masterkit.operators.ids import assign_ids, max_id
 from masterkit.operators.keys import KeyPart
 from masterkit.operators.relational import flag_present, new_rows_only
 from masterkit.plans.common import project, run_store, source
+from masterkit.plans.standing import compare_release, keep_history
 from masterkit.session import as_of_date, as_of_ts, now_as_of
-from masterkit.sources.store import TableStore
+from masterkit.sources.store import KeyedTable, TableStore
 
 DEVICE_COLS = ["primarydi", "deviceid", "deviceidtype", "devicedescription", "companyname", "phone", "phoneextension",
                "email", "brandname", "dunsnumber", "deviceidissuingagency", "containsdinumber", "pkgquantity",
@@ -179,13 +180,14 @@ def replay_releases(records: DataFrame, master: DataFrame, store: TableStore, as
     master (NULL: it was there before) and archived it. The loop is over deliveries; each run is a Spark job on one of them.
     """
     files = [r["source_file"] for r in order_by_part_number(records).orderBy("rank").collect()]
-    current = master.withColumn("inserted_in", F.lit(None).cast("int"))
-    history = current.where("false").withColumn("replaced_in", F.lit(None).cast("int"))
+    start = master.withColumn("inserted_in", F.lit(None).cast("int"))
+    current, history = start, start.where("false").withColumn("replaced_in", F.lit(None).cast("int"))
     for rank, name in enumerate(files, 1):
         stage = store.write(load_device_xml(records.where(F.col("source_file") == name)).select(*DEVICE_COLS), "devicemaster_stage")
-        result = apply_delta(stage.withColumn("inserted_in", F.lit(rank)), current, DEVICE_DELTA, as_of)
-        history = store.append(result.archived.withColumn("replaced_in", F.lit(rank)), "device_master_archive", f"{as_of} {name}")
-        current = store.write(result.current, "device_master")
+        result, touched = compare_release(standing_devices(store), start, stage.withColumn("inserted_in", F.lit(rank)), DEVICE_DELTA, as_of)
+        result.archived = result.archived.withColumn("replaced_in", F.lit(rank))
+        history = keep_history(standing_devices(store), result)
+        current = standing_devices(store).write(result.current, touched)
     return current, history
 
 
@@ -215,27 +217,34 @@ def refresh_devices_job(spark: SparkSession, root: str, as_of: str | None = None
     return project(run_store(spark, "refresh_devices").write(out, "device_master"), MASTER_COLUMNS)
 
 
-def _compare_devices(spark: SparkSession, root: str, store: TableStore, as_of: str, mode: str = BOTH) -> DeltaResult:
+def standing_devices(store: TableStore) -> KeyedTable:
+    """The device master that ``store`` keeps between releases."""
+    return KeyedTable(store, "device_master", DEVICE_KEY)
+
+
+def _compare_devices(spark: SparkSession, root: str, store: TableStore, as_of: str, mode: str = BOTH) -> tuple[DeltaResult, list[int] | None]:
     """Stage the release and compare it with the master that ``store`` has from earlier runs, or the given one."""
     stage = store.write(load_device_xml(source(spark, root, "device_records")), "devicemaster_stage")
-    return device_delta(stage, store.read_or("device_master", source(spark, root, "device_master")), as_of, mode)
+    return compare_release(standing_devices(store), source(spark, root, "device_master"), stage.select(*DEVICE_COLS), DEVICE_DELTA, as_of, mode)
 
 
 def delta_devices_job(spark: SparkSession, root: str, as_of: str | None = None, mode: str = BOTH, store: TableStore | None = None) -> DataFrame:
-    as_of, store = as_of or now_as_of(), run_store(spark, "delta_devices", store)
-    result = _compare_devices(spark, root, store, as_of, mode)
-    store.append(result.archived, "device_master_archive", as_of)
+    """Merge the release into the device master. A ``store`` keeps it between runs, in buckets; without one the run stands alone."""
+    kept, store = store is not None, run_store(spark, "delta_devices", store)
+    result, touched = _compare_devices(spark, root, store, as_of or now_as_of(), mode)
+    keep_history(standing_devices(store), result)
     store.write(result.counts, "device_delta_counts")
-    return project(store.write(result.current, "device_master"), MASTER_COLUMNS)
+    current = standing_devices(store).write(result.current, touched) if kept else store.write(result.current, "device_master")
+    return project(current, MASTER_COLUMNS)
 
 
 def archive_superseded_devices_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     as_of, store = as_of or now_as_of(), run_store(spark, "archive_superseded_devices")
-    return project(store.append(_compare_devices(spark, root, store, as_of).archived, "device_master_archive", as_of), MASTER_COLUMNS)
+    return project(store.append(_compare_devices(spark, root, store, as_of)[0].archived, "device_master_archive", as_of), MASTER_COLUMNS)
 
 
 def device_delta_counts_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    return _compare_devices(spark, root, run_store(spark, "device_delta_counts"), as_of or now_as_of()).counts
+    return _compare_devices(spark, root, run_store(spark, "device_delta_counts"), as_of or now_as_of())[0].counts
 
 
 def replay_device_releases_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:

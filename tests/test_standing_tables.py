@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from masterkit.plans import catalogue, drugs, files, products
 from masterkit.sources import readers
-from masterkit.sources.store import TableStore
+from masterkit.sources.store import KeyedTable, TableStore
 from masterkit.streaming.ingest import check_files
 from tests.helpers import collect
 
@@ -103,3 +103,48 @@ def test_damaged_parquet_file_is_not_whole(spark, tmp_path):
     paths = spark.createDataFrame([(str(p),) for p in tmp_path.glob("*/*.parquet")], "path string")
     checked = {r.path.split("/")[-2]: r.error for r in check_files(paths, spark.range(1).schema).collect()}
     assert checked["good"] is None and checked["bad"]
+
+
+def test_small_release_leaves_most_buckets_as_they_are(spark, sf001, tmp_path):
+    from masterkit.plans.standing import compare_release, keep_history
+
+    given = spark.read.parquet(f"{sf001}/drug_master.parquet")
+    store = TableStore(spark, str(tmp_path / "s"))
+    master = KeyedTable(store, "ndc_master", drugs.DRUG_DELTA.keys, buckets=64)
+    master.write(given)
+    before, archived = store.bucket_folders("ndc_master"), 0
+    for day in ("2024-01-01 00:00:00", "2024-01-01 00:00:00"):
+        current = master.read()
+        # Some listings come again with another labeller and in another case, one of them twice, and one is new.
+        picked = current.where("id % 199 = 7 AND productndc IS NOT NULL").withColumn("labelername", F.concat(F.lit("New "), F.coalesce("labelername", F.lit("x"))))
+        stage = picked.withColumn("ind_name", F.upper("ind_name")).union(picked.limit(1)).union(picked.limit(1).withColumn("productndc", F.lit("00000-new"))).select(*drugs.STAGE_COLS)
+        stage = store.write(stage, "ndc_stage")
+        whole = drugs.drug_delta(stage, store.write(current, "copy"), day)
+        result, touched = compare_release(master, given, stage, drugs.DRUG_DELTA, day)
+        history = keep_history(master, result)
+        archived += whole.archived.count()
+        assert archived > 0 and history.count() == archived == keep_history(master, result).count()
+        now = master.write(result.current, touched)
+        columns = [c for c in given.columns if c != "id"]
+        assert collect(now, columns) == collect(whole.current, columns) and now.select("id").distinct().count() == now.count()
+        assert result.counts.collect() == whole.counts.collect()
+    after = store.bucket_folders("ndc_master")
+    assert sum(after[b] == folder for b, folder in before.items()) > len(before) / 2
+    assert collect(TableStore(spark, store.root).read("ndc_master")) == collect(now)
+
+
+def test_two_releases_of_one_day_both_keep_history(spark, data_dir, tmp_path):
+    folder, root, day = f"{data_dir}/sf0.001", str(tmp_path / "s"), "2024-01-01 00:00:00"
+    drugs.delta_drugs_job(spark, folder, day, store=TableStore(spark, root))
+    first = TableStore(spark, root).read("ndc_master_archive").count()
+    for table in ("drug_products", "drug_indications", "te_codes"):
+        rows = spark.read.parquet(f"{folder}/{table}.parquet")
+        if table == "drug_products":
+            rows = rows.withColumn("labelername", F.lit("New labeller"))
+        rows.write.parquet(str(tmp_path / "next" / f"{table}.parquet"))
+    spark.read.parquet(f"{folder}/drug_master.parquet").write.parquet(str(tmp_path / "next" / "drug_master.parquet"))
+    for _ in range(2):
+        drugs.delta_drugs_job(spark, str(tmp_path / "next"), day, store=TableStore(spark, root))
+        assert TableStore(spark, root).read("ndc_master_archive").count() > first > 0
+    archive = TableStore(spark, root).read("ndc_master_archive")
+    assert archive.select("id").distinct().count() == archive.count()
