@@ -6,7 +6,6 @@ partially on the map side, so a key that holds a third of all rows still leaves
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -121,52 +120,52 @@ def skew_safe_join(
     left_key: str,
     right_key: str,
     how: str = "left",
-    rows_per_task: int | None = None,
-    salt_cols: list[str] | None = None,
+    pairs_per_task: int | None = None,
+    left_salt: list[str] | None = None,
+    right_salt: list[str] | None = None,
 ) -> DataFrame:
-    """Equi-join on one key column per side that stays balanced when one key holds a large share of ``right``.
-
-    Keys with more than ``rows_per_task`` right rows (by default the right side's rows divided by the shuffle
-    partition count, at least 10,000) are hot. Their right rows are spread over ``ceil(count / rows_per_task)``
-    salt buckets by a hash of ``salt_cols``, and their left rows are copied once per bucket, so every
-    (left, right) pair is produced exactly once and no task holds more than about ``rows_per_task`` right rows
-    of a key. A hot key has right rows by definition, so for ``how="left"`` its rows need no unmatched branch.
-    The broadcast hot-key table has at most ``right rows / rows_per_task`` rows: one per shuffle partition with the
-    default budget.
-    Other keys take a sort-merge join, so pairs land in the shuffle partitions of their key. NULL keys never match.
+    """Equi-join on one key column per side that stays balanced whichever side has many rows of a key.
+
+    A key's work is its left rows times its right rows. Keys with more than ``pairs_per_task`` pairs (by default a shuffle
+    partition's share of all pairs, at least a million) are split on both sides: the key's pairs form a grid whose cells hold
+    about that many. A hash of ``left_salt`` gives each left row its line of the grid and a hash of ``right_salt`` each right row
+    its column (default: all columns; rows that agree in them stay together); a row is copied along its line or column, so each
+    pair is made in one cell. The grid is shaped to copy as few rows as possible.
+
+    The broadcast table of split keys has at most one row for each shuffle partition with the default share. Other keys take a
+    sort-merge join, so pairs land in the shuffle partitions of their key. NULL keys never match.
     """
     if how not in ("left", "inner"):
         raise ValueError("skew_safe_join supports how='left' or 'inner'")
-    spark = left.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = right.where(F.col(right_key).isNotNull()).groupBy(F.col(right_key).alias("_hk")).agg(
-        F.count(F.lit(1)).alias("_hn")
-    )
-    if rows_per_task is None:
-        total = right.count()
-        rows_per_task = max(10_000, math.ceil(total / max(parts, 1)))
-    hot = counts.where(F.col("_hn") > rows_per_task).select(
-        "_hk", F.ceil(F.col("_hn") / F.lit(rows_per_task)).cast("int").alias("_salts")
-    )
-    hot_b = F.broadcast(hot)
-
-    left_hot = left.join(hot_b, left[left_key] == hot_b["_hk"], "inner")
-    left_cold = left.join(hot_b, left[left_key] == hot_b["_hk"], "left_anti")
-    right_hot = right.join(hot_b, right[right_key] == hot_b["_hk"], "inner")
-    right_cold = right.join(hot_b, right[right_key] == hot_b["_hk"], "left_anti")
-
-    salt_source = salt_cols or right.columns
-    right_hot = right_hot.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_source]), F.col("_salts")).cast("int")
-    ).drop("_hk", "_salts")
-    left_hot = left_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-
-    hot_joined = left_hot.join(
-        right_hot, (left_hot["_hk"] == right_hot[right_key]) & (left_hot["_salt"] == right_hot["_salt"]), "inner"
-    ).drop("_hk", "_salt")
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def counts(df: DataFrame, key: str, n: str) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hk")).agg(F.count(F.lit(1)).cast("double").alias(n))
+
+    sizes = counts(left, left_key, "_l").join(counts(right, right_key, "_r"), "_hk").withColumn("_pairs", F.col("_l") * F.col("_r"))
+    if pairs_per_task is None:
+        share = F.greatest(F.coalesce(sizes.agg(F.sum("_pairs") / parts).scalar(), F.lit(0.0)), F.lit(1e6))
+    else:
+        share = F.lit(float(pairs_per_task))
+    split = sizes.where(F.col("_pairs") > share).withColumn("_cells", F.col("_pairs") / share)
+    columns = F.least(F.ceil(F.sqrt(F.col("_cells") * F.col("_r") / F.col("_l"))), F.ceil("_cells"), F.col("_r"))
+    split = split.withColumn("_columns", columns.cast("int")).withColumn("_lines", F.ceil(F.col("_cells") / F.col("_columns")).cast("int"))
+    hot = F.broadcast(split.select("_hk", "_lines", "_columns"))
+
+    def cell(df: DataFrame, key: str, salt: list[str] | None, own: str, other: str) -> DataFrame:
+        """Rows of split keys with their place on their own side, once for each place on the other side."""
+        place = F.pmod(F.xxhash64(*(salt or df.columns)), F.col(own)).cast("int")
+        placed = df.join(hot, df[key] == hot["_hk"]).withColumn(f"{own}_at", place)
+        return placed.withColumn(f"{other}_at", F.explode(F.sequence(F.lit(0), F.col(other) - 1))).drop("_hk", "_lines", "_columns")
+
+    left_hot, right_hot = cell(left, left_key, left_salt, "_lines", "_columns"), cell(right, right_key, right_salt, "_columns", "_lines")
+    same_cell = (left_hot["_lines_at"] == right_hot["_lines_at"]) & (left_hot["_columns_at"] == right_hot["_columns_at"])
+    hot_joined = left_hot.join(right_hot.hint("merge"), (left_hot[left_key] == right_hot[right_key]) & same_cell).drop("_lines_at", "_columns_at")
+
+    left_cold = left.join(hot, left[left_key] == hot["_hk"], "left_anti")
     # The join multiplies rows, so its output must be spread by key over the shuffle partitions: broadcasting the
     # many side would leave every pair in the partitions of the one side's scan (a single task for a small file).
-    right_cold = right_cold.hint("merge")
+    right_cold = right.join(hot, right[right_key] == hot["_hk"], "left_anti").hint("merge")
     cold_joined = left_cold.join(right_cold, left_cold[left_key] == right_cold[right_key], how)
     return cold_joined.unionByName(hot_joined)
 

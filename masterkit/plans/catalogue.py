@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from masterkit.functions.scalars import contains_ci, match_key
 from masterkit.operators.ids import assign_ids, max_id
-from masterkit.operators.relational import concat_distinct, count_rows, remap_foreign_key
+from masterkit.operators.relational import concat_distinct, count_rows, remap_foreign_key, skew_safe_join
 from masterkit.plans.common import run_store, source
 from masterkit.session import as_of_ts, now_as_of
 from masterkit.sources.store import TableStore
@@ -108,10 +108,11 @@ def unmatched_rows(legacy: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def build_crosswalk(legacy: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Every (catalogue id, legacy id) pair whose names match after ``match_key``; may be many-to-many."""
+    """Every (catalogue id, legacy id) pair whose names match after ``match_key``; may be many-to-many, also for a name that
+    holds a large share of both tables."""
     cat = catalogue.select(F.col("id").alias("new_id"), F.col("name").alias("catalogue_name"), _name_match_key("name").alias("_ck"))
     leg = legacy.select(F.col("id").alias("old_id"), F.col("name").alias("legacy_name"), _name_match_key("name").alias("_lk"))
-    return cat.join(leg, cat["_ck"] == leg["_lk"], "inner").select("new_id", "old_id", "legacy_name", "catalogue_name")
+    return skew_safe_join(cat, leg, "_ck", "_lk", "inner", left_salt=["new_id"], right_salt=["old_id"]).select("new_id", "old_id", "legacy_name", "catalogue_name")
 
 
 def migrate_catalogue(legacy: DataFrame, concepts: DataFrame, edges: DataFrame, creator_id: int = 1) -> tuple[DataFrame, DataFrame]:

@@ -7,15 +7,17 @@ in ledger order; inside a file, upserts before deactivations, each by line numbe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from masterkit.functions.scalars import blank_to_null, parse_date_strict, parse_int, parse_int_failed, try_cast
 from masterkit.operators.ids import assign_ids, max_id
+from masterkit.operators.keys import KeyPart
 from masterkit.operators.merge import merge_by_key
 from masterkit.plans.common import project, run_store, source
 from masterkit.session import as_of_ts, now_as_of
+from masterkit.sources.store import KeyedTable, TableStore
 
 DATE_COLS = ["provider_enumeration_date", "last_update_date", "npi_deactivation_date", "npi_reactivation_date"]
 FEED_TEXT_COLS = [
@@ -99,28 +101,56 @@ def with_feed_order(cleaned: DataFrame, ledger: DataFrame, environment: str = "p
     ).drop("_url", "_file_id")
 
 
-def _seq(kind: int | None = None):
+def _seq(kind: Column | None = None):
     parts = [F.col("_file_order").alias("file")]
     if kind is not None:
-        parts.append(F.lit(kind).alias("kind"))
+        parts.append(kind.alias("kind"))
     parts.append(F.col("row_number").alias("row"))
     parts.append(F.xxhash64(*REGISTRY_DATA_COLS).alias("values"))  # one order for rows that share file and line
     return F.struct(*parts)
 
 
+def _apply_order():
+    """The order in which all rows of a load apply: by file, updates before deactivations, by line."""
+    return _seq(F.when(F.col("is_deactivation"), 1).otherwise(0))
+
+
 # ---------------------------------------------------------------- loads
 
 
-def load_providers(registry: DataFrame, ordered: DataFrame, as_of: str) -> DataFrame:
+def load_providers(registry: DataFrame, ordered: DataFrame, as_of: str, id_floor: int = 0) -> DataFrame:
     """Apply cleaned, ordered feed rows to the registry; see the module docstring for the rules."""
-    kind = F.when(F.col("is_deactivation"), 1).otherwise(0)
-    rows = ordered.withColumn("_seq", F.struct(F.col("_file_order").alias("file"), kind.alias("kind"), F.col("row_number").alias("row"), F.xxhash64(*REGISTRY_DATA_COLS).alias("values")))
     return merge_by_key(
-        registry, "npi", REGISTRY_DATA_COLS, as_of, patch_cols=DATE_COLS, order_col="_seq", source=rows,
-        patch_flag="is_deactivation",
+        registry, "npi", REGISTRY_DATA_COLS, as_of, patch_cols=DATE_COLS, order_col="_seq", source=ordered.withColumn("_seq", _apply_order()),
+        patch_flag="is_deactivation", id_floor=id_floor,
     )
 
 
+def standing_registry(store: TableStore) -> KeyedTable:
+    """The provider registry that ``store`` keeps between loads."""
+    return KeyedTable(store, "provider_registry", (KeyPart("npi"),))
+
+
+def load_into(store: TableStore, ordered: DataFrame, as_of: str, version: str | None = None) -> DataFrame:
+    """Apply cleaned, ordered feed rows to the registry that ``store`` keeps; returns all of it.
+
+    Files may come in any order: the table ``provider_last_rows`` keeps the last update and the last deactivation of each
+    provider, unknown ones too, by the order of their files. They apply together with the new rows, so a late file does not
+    undo a newer one. Only buckets with providers of the new rows are read and written. A ``version`` that is written again
+    starts from the versions before it.
+    """
+    registry, last = standing_registry(store), KeyedTable(store, "provider_last_rows", (KeyPart("npi"),))
+    rows = ordered.where(F.col("npi").isNotNull()).select(*REGISTRY_DATA_COLS, "row_number", "is_deactivation", "_file_order")
+    touched = registry.buckets_of(rows)
+    if store.before(last.name, version):
+        rows = rows.unionByName(last.read(touched, version))
+    latest = rows.groupBy("npi", "is_deactivation").agg(F.max_by(F.struct(*rows.columns), _apply_order()).alias("row")).select("row.*")
+    last.write(latest, touched, version)
+    floor = max_id((registry.read(before=version), "id"))
+    loaded = load_providers(registry.read(touched, version), last.read(touched), as_of, floor)
+    return registry.write(loaded, touched, version)
+
+
 def upsert_providers(registry: DataFrame, ordered: DataFrame, as_of: str) -> DataFrame:
     """Plain upsert: the last row per npi (file order, then line) overwrites all data columns; no deactivation rule."""
     return merge_by_key(registry, "npi", REGISTRY_DATA_COLS, as_of, upserts=ordered.withColumn("_seq", _seq()), order_col="_seq")
@@ -233,13 +263,19 @@ def _ordered_feed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
     return registry, ledger, ordered
 
 
-def load_providers_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+def load_providers_job(spark: SparkSession, root: str, as_of: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """Apply the feed to the registry. A ``store`` keeps it between loads, in buckets; without one the load stands alone."""
     from masterkit.plans.feeds import mark_imported
 
-    as_of = as_of or now_as_of()
+    as_of, kept = as_of or now_as_of(), store is not None
     registry, ledger, ordered = _ordered_feed(spark, root)
-    store = run_store(spark, "load_providers")
-    result = store.write(load_providers(registry, ordered, as_of), "provider_registry")
+    store = run_store(spark, "load_providers", store)
+    if kept:
+        if not standing_registry(store).exists():
+            standing_registry(store).write(registry)
+        result = load_into(store, ordered, as_of)
+    else:
+        result = store.write(load_providers(registry, ordered, as_of), "provider_registry")
     applied = source(spark, root, "provider_feed").select(F.col("source_url").alias("url")).distinct()
     store.write(mark_imported(ledger, applied, as_of, "prod"), "feed_ledger")
     return project(result, REGISTRY_COLUMNS)

@@ -69,6 +69,10 @@ class TableStore:
     def has_version(self, name: str, version: str) -> bool:
         return version in self._versions(name)
 
+    def before(self, name: str, version: str | None) -> bool:
+        """Whether ``name`` has a version older than ``version`` (None: any)."""
+        return any(version is None or v < version for v in self._versions(name))
+
     def path(self, name: str, before: str | None = None) -> str:
         """Folder of the newest committed version (or the newest one older than ``before``)."""
         versions = self._versions(name)
@@ -139,7 +143,7 @@ class KeyedTable:
     store: TableStore
     name: str
     keys: tuple[KeyPart, ...]
-    buckets: int = 256
+    buckets: int = 128
 
     def exists(self) -> bool:
         return self.store.exists(self.name)

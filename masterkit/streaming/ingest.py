@@ -1,8 +1,9 @@
 """Apply provider feed files to the registry as they land, as a restartable stream.
 
-The stream's state is the registry table itself, not a state store: each micro-batch reads the registry version
-written before it, applies the batch's files in ledger order, and writes a new version named after its epoch,
-then marks those files imported in the ledger. A batch that is replayed after a failure finds its epoch's version
+The stream's state is the registry table itself, with the last rows of each provider, not a state store: each micro-batch
+reads the registry version written before it, applies the batch's files in ledger order, and writes a new version of the
+buckets it changes, named after its epoch. Then it marks those files imported in the ledger. Files that land late take
+their place in ledger order (``providers.load_into``). A batch that is replayed after a failure finds its epoch's version
 already written and leaves it, so no file is applied twice; the checkpoint makes a restart resume with the files
 not yet processed. Every file is read to its end before any of it is applied; one that fails is quarantined with its
 reason and stays unimported.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from masterkit.plans.feeds import mark_imported
-from masterkit.plans.providers import clean_providers, load_providers, reject_bad_rows, with_feed_order
+from masterkit.plans.providers import clean_providers, load_into, reject_bad_rows, standing_registry, with_feed_order
 from masterkit.session import ship_with_tasks
 from masterkit.sources.readers import _open_path
 from masterkit.sources.store import TableStore
@@ -35,20 +36,11 @@ def epoch_version(epoch_id: int) -> str:
 def seed_store(store: TableStore, registry: DataFrame, ledger: DataFrame) -> None:
     """Write the starting registry and ledger once; later runs keep what the stream has written."""
     if not store.exists(REGISTRY):
-        store.write(registry, REGISTRY, INITIAL_VERSION)
+        standing_registry(store).write(registry, version=INITIAL_VERSION)
     if not store.exists(LEDGER):
         store.write(ledger, LEDGER, INITIAL_VERSION)
 
 
-def apply_files(registry: DataFrame, ledger: DataFrame, rows: DataFrame, as_of: str, environment: str = "prod") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One application of feed rows: (next registry, next ledger, rejected rows). Files apply in ledger order."""
-    ordered = with_feed_order(clean_providers(rows), ledger, environment)
-    next_registry = load_providers(registry, ordered, as_of)
-    applied = rows.select(F.col("source_url").alias("url")).distinct()
-    next_ledger = mark_imported(ledger, applied, as_of, environment)
-    return next_registry, next_ledger, reject_bad_rows(rows)
-
-
 def check_files(paths: DataFrame, feed_schema: T.StructType) -> DataFrame:
     """``path`` and ``error`` of Parquet files, each read in full; ``error`` is NULL for one that is whole and has all columns."""
     wanted = set(feed_schema.names)
@@ -78,17 +70,16 @@ def batch_applier(store: TableStore, as_of: str, feed_schema: T.StructType, envi
         version = epoch_version(epoch_id)
         if store.has_version(REGISTRY, version) and store.has_version(LEDGER, version):
             return
-        registry = store.read(REGISTRY, before=version)
         ledger = store.read(LEDGER, before=version)
         checked = check_files(batch, feed_schema).collect()  # one row for each file of the batch
         bad = [(r["path"], r["error"]) for r in checked if r["error"] is not None]
         store.write(batch.sparkSession.createDataFrame(bad, "source_file string, error string"), f"{BAD_FILES}_{version}")
         good = [r["path"] for r in checked if r["error"] is None]
         rows = batch.sparkSession.read.schema(feed_schema).parquet(*good) if good else batch.sparkSession.createDataFrame([], feed_schema)
-        next_registry, next_ledger, rejects = apply_files(registry, ledger, rows, as_of, environment)
-        store.write(rejects, f"{REJECTS}_{version}")
-        store.write(next_registry, REGISTRY, version)
-        store.write(next_ledger, LEDGER, version)
+        store.write(reject_bad_rows(rows), f"{REJECTS}_{version}")
+        load_into(store, with_feed_order(clean_providers(rows), ledger, environment), as_of, version)
+        applied = rows.select(F.col("source_url").alias("url")).distinct()
+        store.write(mark_imported(ledger, applied, as_of, environment), LEDGER, version)
 
     return apply_batch
 

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from masterkit.operators.ids import assign_ids
@@ -13,13 +14,20 @@ def test_assign_ids_consecutive_any_partitioning(spark):
         assert list(out["id"]) == list(range(101, 5101))
 
 
-def test_skew_safe_join_equals_plain_join(spark):
-    left = spark.createDataFrame([(i, "hot" if i % 3 else f"c{i}") for i in range(60)] + [(99, None)], "lid int, lk string")
-    right = spark.createDataFrame([(j, "hot") for j in range(500)] + [(1000 + j, f"c{j}") for j in range(0, 60, 3)], "rid int, rk string")
-    salted = skew_safe_join(left, right, "lk", "rk", "left", rows_per_task=40, salt_cols=["rid"])
-    plain = left.join(right, left["lk"] == right["rk"], "left")
+@pytest.mark.parametrize("lefts,rights", [(3, 600), (600, 3), (70, 80), (600, 1)])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_skew_safe_join_equals_plain_join(spark, lefts, rights, how):
+    left = spark.createDataFrame([(i, "hot") for i in range(lefts)] + [(1000 + i, f"c{i}") for i in range(60)] + [(99, None)], "lid int, lk string")
+    right = spark.createDataFrame([(j, "hot") for j in range(rights)] + [(1000 + j, f"c{j}") for j in range(0, 60, 3)] + [(98, None)], "rid int, rk string")
+    salted = skew_safe_join(left, right, "lk", "rk", how, pairs_per_task=100, left_salt=["lid"], right_salt=["rid"])
+    plain = left.join(right, left["lk"] == right["rk"], how)
     assert collect(salted, ["lid", "rid"]) == collect(plain, ["lid", "rid"])
-    assert "Exchange" in salted._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = salted.where("lk = 'hot'").groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 3 and tasks.max() < lefts * rights / 2
 
 
 def test_one_row_per_key_and_flags(spark):

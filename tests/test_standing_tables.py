@@ -148,3 +148,38 @@ def test_two_releases_of_one_day_both_keep_history(spark, data_dir, tmp_path):
         assert TableStore(spark, root).read("ndc_master_archive").count() > first > 0
     archive = TableStore(spark, root).read("ndc_master_archive")
     assert archive.select("id").distinct().count() == archive.count()
+
+
+def test_files_in_any_order_give_one_registry(spark, tmp_path, sf001):
+    from masterkit.plans import providers as P
+
+    registry = spark.read.parquet(f"{sf001}/provider_registry.parquet").limit(0)
+    blank = dict.fromkeys(registry.columns)
+    known = [{**blank, "id": i, "npi": i, "provider_first_name": f"base {i}"} for i in (1, 2, 3)]
+    registry = spark.createDataFrame([tuple(k.values()) for k in known], registry.schema)
+    feed = spark.read.parquet(f"{sf001}/provider_feed.parquet").limit(0)
+    empty = dict.fromkeys(feed.columns)
+
+    def line(file, row, npi, name=None, off=None):
+        return tuple({**empty, "source_url": file, "row_number": row, "npi": str(npi), "entity_type_code": "1" if name else None, "provider_first_name": name, "npi_deactivation_date": off}.values())
+
+    # Providers 4 to 6 are new: one is switched off after it appears, one before, one never appears.
+    landed = {
+        "a": [line("a", 1, 1, "a1"), line("a", 2, 4, "a4"), line("a", 3, 5, off="01/01/2024"), line("a", 4, 2, off="01/02/2024")],
+        "b": [line("b", 1, 1, off="02/01/2024"), line("b", 2, 4, off="02/02/2024"), line("b", 3, 5, "b5"), line("b", 4, 6, off="02/03/2024")],
+        "c": [line("c", 1, 2, "c2"), line("c", 2, 3, "c3"), line("c", 3, 3, "c3 again")],
+    }
+    ledger = spark.createDataFrame([(i, f, "prod") for i, f in enumerate("abc")], "id long, url string, environment string")
+    columns = P.REGISTRY_DATA_COLS
+
+    def ordered(files):
+        return P.with_feed_order(P.clean_providers(spark.createDataFrame([row for f in files for row in landed[f]], feed.schema)), ledger)
+
+    want = collect(P.load_providers(registry, ordered("abc"), "2024-03-01 00:00:00"), columns)
+    assert len(want) == 5
+    for turn, order in enumerate((["c", "b", "a"], ["b", "ac"], ["abc", "b"])):
+        store = TableStore(spark, str(tmp_path / str(turn)))
+        P.standing_registry(store).write(registry)
+        for files in order:
+            result = P.load_into(store, ordered(files), "2024-03-01 00:00:00")
+        assert collect(result, columns) == want and result.select("id").distinct().count() == 5
