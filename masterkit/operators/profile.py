@@ -110,52 +110,3 @@ def infer_column_types(profile: DataFrame, varchar_factor: int = 1) -> DataFrame
         .otherwise(F.lit("string"))
     )
     return profile.select("column_name", suggested.alias("suggested_type"), spark_type.alias("spark_type"))
-
-
-def _undecodable(values: pd.Series) -> pd.DataFrame:
-    positions, found = [], []
-    for v in values:
-        pos, bad, start = [], [], 0
-        data = bytes(v) if v is not None else b""
-        while start < len(data):
-            try:
-                data[start:].decode("utf-8")
-                break
-            except UnicodeDecodeError as e:
-                at = start + e.start
-                pos.append(at + 1)
-                bad.append(f"0x{data[at]:02x}")
-                start = start + max(e.end, e.start + 1)
-        positions.append(pos)
-        found.append(bad)
-    return pd.DataFrame({"byte_positions": positions, "bad_bytes": found})
-
-
-ship_with_tasks(__name__)
-_undecodable_udf = F.pandas_udf(
-    _undecodable,
-    T.StructType([T.StructField("byte_positions", T.ArrayType(T.IntegerType())), T.StructField("bad_bytes", T.ArrayType(T.StringType()))]),
-)
-
-
-def audit_encoding(lines: DataFrame, file_col: str = "file", value_col: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Lines that are not valid UTF-8, and a per-file summary.
-
-    ``lines`` holds raw lines as binary in ``value_col`` with their file. Returns (bad lines with the offending bytes
-    in hex, their 1-based byte positions and the line as Latin-1 text; per-file bad-line counts and distinct bytes).
-    The validity test is a built-in expression; only bad lines reach the Python worker that locates the bytes.
-    """
-    raw = F.col(value_col)
-    bad = lines.where(~F.is_valid_utf8(raw.cast("string")))
-    located = bad.withColumn("_bad", _undecodable_udf(raw))
-    detail = located.select(
-        *[c for c in lines.columns if c != value_col],
-        F.decode(raw, "ISO-8859-1").alias("text_latin1"),
-        F.col("_bad.bad_bytes").alias("bad_bytes"),
-        F.col("_bad.byte_positions").alias("byte_positions"),
-    )
-    summary = detail.groupBy(file_col).agg(
-        F.count(F.lit(1)).alias("bad_lines"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("bad_bytes")))).alias("bad_bytes"),
-    )
-    return detail, summary

@@ -29,20 +29,18 @@ def pending_files(ledger: DataFrame, limit: int | None = PENDING_LIMIT) -> DataF
     """Files ready to import per (period, environment): the newest ``limit`` unimported rows above the mark, oldest first.
 
     Unimported rows at or below the mark, and candidates beyond the limit, are listed as passed over
-    (``position`` NULL). ``limit=None`` takes every candidate. The window runs per (period, environment) over
-    unimported rows only.
+    (``position`` NULL). ``limit=None`` takes every candidate. Each task sends only its newest ``limit`` candidates of a
+    group to be ranked; all other rows are passed over without a sort.
     """
-    marks = high_water_mark(ledger)
-    rows = ledger.where(~F.col("imported")).join(marks, ["period", "environment"], "inner")
-    candidate = F.col("id") > F.col("high_water_id")
-    newest = Window.partitionBy("period", "environment", "_cand").orderBy(F.col("created_at").desc(), F.col("id").desc())
-    ranked = rows.withColumn("_cand", candidate).withColumn("_newest", F.row_number().over(newest))
-    n = F.count(F.lit(1)).over(Window.partitionBy("period", "environment", "_cand"))
-    chosen = F.col("_cand") & (F.lit(True) if limit is None else (F.col("_newest") <= F.lit(limit)))
-    kept = F.least(n, F.lit(limit)) if limit is not None else n
-    ranked = ranked.withColumn("_kept", kept)
-    position = F.when(chosen, F.col("_kept") - F.col("_newest") + 1)
-    return ranked.select("id", "url", "period", "environment", position.cast("int").alias("position"), (~chosen).alias("passed_over"))
+    group = ["period", "environment"]
+    rows = ledger.where(~F.col("imported")).join(high_water_mark(ledger), group)
+    newest = F.row_number().over(Window.partitionBy(*group).orderBy(F.col("created_at").desc(), F.col("id").desc()))
+    chosen = rows.where(F.col("id") > F.col("high_water_id")).select("id", *group, newest.alias("newest"))
+    if limit is not None:
+        chosen = chosen.where(F.col("newest") <= limit)
+    position = F.max("newest").over(Window.partitionBy(*group)) - F.col("newest") + 1
+    listed = rows.join(chosen.select("id", position.cast("int").alias("position")), "id", "left")
+    return listed.select("id", "url", *group, "position", F.col("position").isNull().alias("passed_over"))
 
 
 def latest_pending_file(ledger: DataFrame, period: str = "m") -> DataFrame:

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from masterkit.functions.scalars import blank_to_null, parse_date_strict, parse_int, parse_int_failed, try_cast
+from masterkit.functions.scalars import blank_to_null, file_name, parse_date_strict, parse_int, parse_int_failed, try_cast
 from masterkit.operators.ids import assign_ids, max_id
 from masterkit.operators.keys import KeyPart
 from masterkit.operators.merge import merge_by_key
 from masterkit.plans.common import project, run_store, source
+from masterkit.plans.feeds import mark_imported
 from masterkit.session import as_of_ts, now_as_of
+from masterkit.sources import readers
 from masterkit.sources.store import KeyedTable, TableStore
 
 DATE_COLS = ["provider_enumeration_date", "last_update_date", "npi_deactivation_date", "npi_reactivation_date"]
@@ -151,6 +153,21 @@ def load_into(store: TableStore, ordered: DataFrame, as_of: str, version: str |
     return registry.write(loaded, touched, version)
 
 
+def load_archives(store: TableStore, folder: str, ledger: DataFrame, as_of: str, environment: str = "prod") -> tuple[DataFrame, DataFrame]:
+    """Apply the zipped provider files in ``folder`` to the registry that ``store`` keeps: the ledger afterwards, and the files set aside.
+
+    Each archive is unpacked once, and its rows and errors are written as they come. Only files that were read to their end are
+    applied and marked as imported; the others are listed with their error and can come again.
+    """
+    landed = store.write(readers.read_zip_members(store.spark, folder, FEED_TEXT_COLS), "landed_files")
+    good, bad = readers.good_and_bad_files(landed)
+    urls = ledger.groupBy(file_name("url").alias("_name")).agg(F.min("url").alias("source_url"))
+    rows = good.withColumn("_name", file_name("source_file")).join(urls, "_name")
+    load_into(store, with_feed_order(clean_providers(rows), ledger, environment), as_of)
+    applied = rows.select(F.col("source_url").alias("url")).distinct()
+    return store.write(mark_imported(ledger, applied, as_of, environment), "feed_ledger"), store.write(bad, "quarantined_files")
+
+
 def upsert_providers(registry: DataFrame, ordered: DataFrame, as_of: str) -> DataFrame:
     """Plain upsert: the last row per npi (file order, then line) overwrites all data columns; no deactivation rule."""
     return merge_by_key(registry, "npi", REGISTRY_DATA_COLS, as_of, upserts=ordered.withColumn("_seq", _seq()), order_col="_seq")
@@ -265,8 +282,6 @@ def _ordered_feed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
 
 def load_providers_job(spark: SparkSession, root: str, as_of: str | None = None, store: TableStore | None = None) -> DataFrame:
     """Apply the feed to the registry. A ``store`` keeps it between loads, in buckets; without one the load stands alone."""
-    from masterkit.plans.feeds import mark_imported
-
     as_of, kept = as_of or now_as_of(), store is not None
     registry, ledger, ordered = _ordered_feed(spark, root)
     store = run_store(spark, "load_providers", store)

@@ -256,7 +256,8 @@ def read_device_xml(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-_SHEET_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+SHEET = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 
 def _col_index(ref: str) -> int:
@@ -267,48 +268,77 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
+def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements ``tag`` of one part of a workbook, each dropped once it is used."""
+    with book.open(part) as xml:
+        open_elements = []
+        for event, element in ElementTree.iterparse(xml, ("start", "end")):
+            if event == "start":
+                open_elements.append(element)
+                continue
+            open_elements.pop()
+            if element.tag == tag:
+                yield element
+                open_elements[-1].clear()
+
+
+def _first_sheet(book: zipfile.ZipFile) -> str:
+    """The part that holds the workbook's first sheet, by the workbook's own list of sheets and links (without links: the first part)."""
+    if "xl/_rels/workbook.xml.rels" not in book.namelist():
+        return min(n for n in book.namelist() if n.startswith("xl/worksheets/sheet"))
+    first = next(_elements(book, "xl/workbook.xml", f"{SHEET}sheet")).get(RELATION)
+    links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    target = next(link.get("Target") for link in links if link.get("Id") == first)
+    return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+
+
+def _shown_text(element: ElementTree.Element) -> str:
+    return "".join(t.text or "" for t in element.iter(f"{SHEET}t"))
+
+
+def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
+    if cell.get("t") == "inlineStr":
+        return _shown_text(cell)
+    value = cell.findtext(f"{SHEET}v")
+    return shared[int(value)] if cell.get("t") == "s" and value is not None else value
+
+
+def _sheet_rows(book: zipfile.ZipFile) -> Iterator[dict[int, str | None]]:
+    """The rows of the first sheet as text by column, one at a time."""
+    shared = [_shown_text(item) for item in _elements(book, "xl/sharedStrings.xml", f"{SHEET}si")] if "xl/sharedStrings.xml" in book.namelist() else []
+    for row in _elements(book, _first_sheet(book), f"{SHEET}row"):
+        values, position = {}, -1
+        for cell in row.iterfind(f"{SHEET}c"):
+            position = _col_index(cell.get("r")) if cell.get("r") else position + 1
+            values[position] = _cell_text(cell, shared)
+        yield values
+
+
 def _workbook_rows(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
     out_cols = ["source_file", "row_number", "error", *columns]
     for batch in batches:
         for path in batch["path"]:
+            buf = []
             try:
                 with _open_path(path) as handle, zipfile.ZipFile(handle) as book:
-                    shared = []
-                    if "xl/sharedStrings.xml" in book.namelist():
-                        root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-                        shared = ["".join(t.text or "" for t in si.iter(f"{{{_SHEET_NS['m']}}}t")) for si in root.findall("m:si", _SHEET_NS)]
-                    sheets = sorted(n for n in book.namelist() if re.match(r"xl/worksheets/sheet\d+\.xml$", n))
-                    first = "xl/worksheets/sheet1.xml" if "xl/worksheets/sheet1.xml" in sheets else sheets[0]
-                    root = ElementTree.fromstring(book.read(first))
-                    table = []
-                    for row in root.iter(f"{{{_SHEET_NS['m']}}}row"):
-                        values = {}
-                        position = -1
-                        for cell in row.findall("m:c", _SHEET_NS):
-                            ref = cell.get("r")
-                            position = _col_index(ref) if ref else position + 1
-                            v = cell.find("m:v", _SHEET_NS)
-                            kind = cell.get("t")
-                            if kind == "s" and v is not None:
-                                text = shared[int(v.text)]
-                            elif kind == "inlineStr":
-                                text = "".join(t.text or "" for t in cell.iter(f"{{{_SHEET_NS['m']}}}t"))
-                            else:
-                                text = v.text if v is not None else None
-                            values[position] = text
-                        width = max(values) + 1 if values else 0
-                        table.append([values.get(i) for i in range(width)])
-                    header = table[0] if table else []
-                    index = {h: i for i, h in enumerate(header) if h is not None}
-                    buf = [[path, n, None, *[r[index[c]] if c in index and index[c] < len(r) else None for c in columns]]
-                           for n, r in enumerate(table[1:], start=1)]
-                    yield pd.DataFrame(buf, columns=out_cols)
+                    rows = _sheet_rows(book)
+                    places = {name: i for i, name in next(rows, {}).items() if name is not None}
+                    for n, row in enumerate(rows, start=1):
+                        buf.append([path, n, None, *[row.get(places.get(c)) for c in columns]])
+                        if len(buf) >= BATCH_ROWS:
+                            yield pd.DataFrame(buf, columns=out_cols)
+                            buf = []
             except Exception as exc:
-                yield pd.DataFrame([[path, None, f"{type(exc).__name__}: {exc}", *([None] * len(columns))]], columns=out_cols)
+                buf.append([path, None, f"{type(exc).__name__}: {exc}", *([None] * len(columns))])
+            yield pd.DataFrame(buf, columns=out_cols)
 
 
 def read_workbooks(spark: SparkSession, path: str, columns: list[str], glob: str = "*.xlsx") -> DataFrame:
-    """The first sheet of every ``.xlsx`` workbook under ``path``, first row as header, selected columns as text."""
+    """The first sheet of every ``.xlsx`` workbook under ``path``, first row as header, selected columns as text.
+
+    Sheets are read row by row, so only a workbook's list of shared strings has to fit in memory. A workbook that cannot be
+    read to its end gives a row with ``error`` set after those read.
+    """
     files = list_files(spark, path, glob).select("path")
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     schema = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("row_number", T.LongType()),

@@ -135,7 +135,7 @@ class KeyedTable:
     """A table of ``store`` in buckets: rows with equal ``keys`` are in one bucket, whatever their case or accents if a key
     compares without them.
 
-    The number of buckets is that of the first write. A run that changes k keys rewrites at most k buckets, so a table should
+    The number of buckets is that of the first write (default: the session's shuffle partitions). A run that changes k keys rewrites at most k buckets, so a table should
     have more buckets than a usual run changes keys, as long as the files don't become too small. Folders that later versions
     replace stay, for readers that still use them.
     """
@@ -143,7 +143,7 @@ class KeyedTable:
     store: TableStore
     name: str
     keys: tuple[KeyPart, ...]
-    buckets: int = 128
+    buckets: int | None = None
 
     def exists(self) -> bool:
         return self.store.exists(self.name)
@@ -152,7 +152,8 @@ class KeyedTable:
         return self.store.read(self.name, before, buckets)
 
     def _count(self) -> int:
-        return next((m["buckets"] for m in self.store.marks(self.name).values() if m["buckets"] is not None), self.buckets)
+        written = [m["buckets"] for m in self.store.marks(self.name).values() if m["buckets"] is not None]
+        return written[0] if written else self.buckets or int(self.store.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their bucket: the number of the partition that Spark's own hash, which knows collations, gives their keys."""
