@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masterkit.functions.accents import strip_accents
 from masterkit.functions.scalars import contains_ci, match_key
+from masterkit.operators.edits import texts_within
 from masterkit.operators.ids import assign_ids, max_id
 from masterkit.operators.relational import concat_distinct, count_rows, remap_foreign_key, skew_safe_join
 from masterkit.plans.common import run_store, source
@@ -27,6 +29,7 @@ VACCINE_CATEGORY, VOCAB_CATEGORY, UNKNOWN_CATEGORY = 8, 1, 5
 MATCH_COLLATION = "UNICODE_CI_AI"
 CATALOGUE_COLS = ["id", "name", "generic_name", "rxcui_id", "source", "product_category_id", "is_generic",
                   "description", "creator_id", "updater_id"]
+SNAPSHOT_LINKS = "snapshot_products"
 # Tables the one-time migration expects to be empty.
 MIGRATION_TARGETS = ("products", "products_to_product", "product_synonyms", "user_products")
 
@@ -115,6 +118,22 @@ def build_crosswalk(legacy: DataFrame, catalogue: DataFrame) -> DataFrame:
     return skew_safe_join(cat, leg, "_ck", "_lk", "inner", left_salt=["new_id"], right_salt=["old_id"]).select("new_id", "old_id", "legacy_name", "catalogue_name")
 
 
+def suggest_matches(legacy: DataFrame, catalogue: DataFrame, edits: int = 2) -> DataFrame:
+    """For ``legacy`` products that match no catalogue name, the catalogue products with the nearest names, for people to review.
+
+    Names compare without bracketed parts, case, accents and the characters that ``match_key`` drops, and may differ by ``edits``
+    characters. Products with no name left have no neighbours; those at equal distance are all listed.
+    """
+    plain = F.lower(match_key(F.regexp_replace("name", r"\([^)]*\)", "")))
+    old, new = (side.select("id", "name", strip_accents(plain).alias("text")).where("text <> ''") for side in (unmatched_rows(legacy, catalogue), catalogue))
+    near = texts_within(old, new, edits)
+    least = near.groupBy("left_text").agg(F.min("distance").alias("distance"))
+    old = old.select(F.col("id").alias("old_id"), F.col("name").alias("legacy_name"), F.col("text").alias("left_text"))
+    new = new.select(F.col("id").alias("new_id"), F.col("name").alias("catalogue_name"), F.col("text").alias("right_text"))
+    found = near.join(least, ["left_text", "distance"]).join(old, "left_text").join(new, "right_text")
+    return found.select("old_id", "new_id", "legacy_name", "catalogue_name", "distance")
+
+
 def migrate_catalogue(legacy: DataFrame, concepts: DataFrame, edges: DataFrame, creator_id: int = 1) -> tuple[DataFrame, DataFrame]:
     """The migrated catalogue and its crosswalk.
 
@@ -142,17 +161,15 @@ def ensure_empty(guard: DataFrame) -> None:
         raise RuntimeError(f"catalogue migration is for empty targets only; these hold rows: {busy}")
 
 
-def rewrite_links(link: DataFrame, fk_col: str, crosswalk: DataFrame, as_of: str, creator_id: int = 1) -> DataFrame:
-    """Point a link table's product ids at catalogue ids (lowest new id, one hop) with the migration's audit defaults."""
-    remapped = remap_foreign_key(link, fk_col, crosswalk)
-    stamps = {"updated_at": as_of_ts(as_of)}
-    if "creator_id" in link.columns:
-        stamps["creator_id"] = F.coalesce(F.col("creator_id"), F.lit(creator_id))
-    if "updater_id" in link.columns:
-        stamps["updater_id"] = F.lit(creator_id)
-    if "created_at" in link.columns:
-        stamps["created_at"] = F.coalesce(F.col("created_at"), as_of_ts(as_of))
-    return remapped.withColumns({k: v for k, v in stamps.items() if k in link.columns or k == "updated_at"})
+def rewrite_links(links: DataFrame, crosswalk: DataFrame, as_of: str, creator_id: int = 1) -> DataFrame:
+    """Point the product ids of all link tables at catalogue ids (lowest new id, one hop) with the migration's audit defaults.
+
+    ``links`` has the rows of all tables, told apart by ``link_table``. Ids without a pair stay, NULL ones too. Snapshots count
+    as made by the migration; other links keep their creator if they have one.
+    """
+    creator = F.when(F.col("link_table") == SNAPSHOT_LINKS, F.lit(creator_id)).otherwise(F.coalesce("creator_id", F.lit(creator_id)))
+    stamps = {"creator_id": creator, "created_at": F.coalesce("created_at", as_of_ts(as_of)), "updater_id": F.lit(creator_id), "updated_at": as_of_ts(as_of)}
+    return remap_foreign_key(links, "product_id", crosswalk).withColumns(stamps)
 
 
 def extend_catalogue(products: DataFrame, concepts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -244,24 +261,51 @@ def remap_legacy_ids_job(spark: SparkSession, root: str) -> DataFrame:
     return remap_foreign_key(ids, "new_id", crosswalk, mapped_col="mapped").select("old_id", "new_id", "mapped")
 
 
-def migrate_catalogue_job(spark: SparkSession, root: str, links: dict[str, tuple[DataFrame, str]] | None = None,
-                          as_of: str | None = None, store: TableStore | None = None) -> DataFrame:
-    """The one-time migration: check that the targets in ``store`` are empty, write catalogue and crosswalk, rewrite link
+def migrate_catalogue_job(spark: SparkSession, root: str, as_of: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """The one-time migration: check that the targets in ``store`` are empty, write catalogue and crosswalk, rewrite the link
     tables once."""
-    as_of = as_of or now_as_of()
     store = run_store(spark, "migrate_catalogue", store)
     targets = {name: store.read(name) if store.exists(name) else None for name in MIGRATION_TARGETS}
     present = {k: v for k, v in targets.items() if v is not None}
     if present:
         ensure_empty(count_guard(present))
-    legacy, catalogue, crosswalk = _migration(spark, root)
+    _, catalogue, crosswalk = _migration(spark, root)
     written = store.write(catalogue, "products")
     xwalk = store.write(crosswalk.select("new_id", "old_id"), "products_to_product")
-    for name, (link, fk) in (links or {}).items():
-        store.write(rewrite_links(link, fk, xwalk, as_of), name)
+    store.write(rewrite_links(source(spark, root, "product_links"), xwalk, as_of or now_as_of()), "product_links")
     return written.select(*CATALOGUE_COLS)
 
 
+def vocabulary_products(spark: SparkSession, root: str) -> DataFrame:
+    """The stored catalogue's products that come from the vocabulary."""
+    return source(spark, root, "catalogue_products").where(F.col("source") == VOCAB_SOURCE)
+
+
+def link_table_rewrite_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Point all links from legacy products to the products of the stored catalogue that have their names."""
+    store = run_store(spark, "link_table_rewrite")
+    crosswalk = build_crosswalk(source(spark, root, "legacy_products"), vocabulary_products(spark, root))
+    xwalk = store.write(crosswalk.select("new_id", "old_id"), "products_to_product")
+    return store.write(rewrite_links(source(spark, root, "product_links"), xwalk, as_of or now_as_of()), "product_links")
+
+
+def suggest_catalogue_matches_job(spark: SparkSession, root: str) -> DataFrame:
+    return suggest_matches(source(spark, root, "legacy_products"), vocabulary_products(spark, root))
+
+
+def extend_catalogue_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored catalogue with the vocabulary's concepts that it lacks."""
+    existing = source(spark, root, "catalogue_products").select(*CATALOGUE_COLS)
+    return run_store(spark, "extend_catalogue").write(existing.unionByName(extend_catalogue(existing, *_vocab(spark, root))), "products")
+
+
+def extend_synonyms_job(spark: SparkSession, root: str) -> DataFrame:
+    """The synonyms of the stored catalogue, and new ones for its brands that have none."""
+    catalogue = source(spark, root, "catalogue_products")
+    known = catalogue.select("rxcui_id", F.inline("synonyms")).select("rxcui_id", "synonym", "creator_id")
+    return run_store(spark, "extend_synonyms").write(known.unionByName(extend_synonyms(known, catalogue, *_vocab(spark, root))), "product_synonyms")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests
 
 CONCEPT_FILTER_SQL = """

@@ -1,17 +1,30 @@
-"""The monthly full release of providers, in its published layout: current lines, specialties, and a comparison with the
-registry.
+"""The monthly full release of providers, in its published layout: current lines, specialties, a comparison with the
+registry, and the registry in the release's full width.
 
 A release may list a provider on several lines; the last one counts. Organisations are left out, as in the registry.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from masterkit.functions.scalars import blank_to_null, parse_int
-from masterkit.plans.common import source
-from masterkit.plans.providers import FEED_TEXT_COLS, REGISTRY_DATA_COLS, clean_providers, exclude_organisations, exclude_value
+from masterkit.functions.scalars import blank_to_null, parse_date_strict, parse_int, try_cast
+from masterkit.operators.merge import merge_by_key
+from masterkit.plans.common import run_store, source
+from masterkit.plans.providers import (
+    DATE_COLS,
+    DROPPED_PATTERNS,
+    FEED_TEXT_COLS,
+    REGISTRY_DATA_COLS,
+    clean_providers,
+    exclude_organisations,
+    exclude_value,
+    is_deactivation,
+)
+from masterkit.session import now_as_of
 
 TAXONOMY_SLOTS = 15
 COMPARED_COLS = [c for c in REGISTRY_DATA_COLS if c != "npi"]
@@ -67,9 +80,64 @@ def reconcile_registry(registry: DataFrame, release: DataFrame) -> DataFrame:
     return kept.join(given, "npi", "full").select("npi", F.inline(found))
 
 
+# Numbers of the wide registry, besides the provider's own.
+WIDE_NUMBERS = {"entity_type_code": "int", "replacement_npi": "bigint", "provider_other_last_name_type_code": "int"}
+# Groups in which the wide registry is shown: all columns whose names contain the group's name, in published order.
+GROUPS = ("provider_other", "business_mailing_address", "practice_location_address", "authorized_official", "taxonomy_code", "taxonomy_switch", "parent_organization")
+
+
+def wide_columns(release: DataFrame) -> list[str]:
+    """The release's columns that the registry keeps: all but licences, other identifiers, taxonomy groups and the line number."""
+    dropped = [re.compile(pattern) for pattern in DROPPED_PATTERNS]
+    return [c.lower() for c in release.columns if c != "Line_Number" and not any(pattern.search(c) for pattern in dropped)]
+
+
+def clean_release(release: DataFrame) -> DataFrame:
+    """Typed lines of the release in the columns of the wide registry, by the rules of ``clean_providers``."""
+    def typed(column: str):
+        if column == "npi":
+            return parse_int(column)
+        if column in WIDE_NUMBERS:
+            return try_cast(parse_int(column), WIDE_NUMBERS[column])
+        return parse_date_strict(column) if column in DATE_COLS else blank_to_null(column)
+
+    lines = release.select(*[typed(c).alias(c) for c in wide_columns(release)], F.col("Line_Number").alias("row_number"))
+    lines = exclude_value(lines, "entity_type_code", 2).where("npi IS NOT NULL")
+    return lines.withColumn("is_deactivation", is_deactivation("npi_deactivation_date", "npi_reactivation_date"))
+
+
+def load_wide_registry(registry: DataFrame, release: DataFrame, as_of: str) -> DataFrame:
+    """Apply the release as one file to the registry in full width; columns that ``registry`` lacks start as NULL.
+
+    Of several registry rows for one provider, the one with the lowest id stays.
+    """
+    lines = clean_release(release)
+    columns, types = wide_columns(release), dict(lines.dtypes)
+    given = registry.withColumnRenamed("provider_organization_name", "provider_organization_name_legal_business_name")
+    given = given.groupBy("npi").agg(F.min_by(F.struct(*[c for c in given.columns if c != "npi"]), "id").alias("row")).select("npi", "row.*")
+    wide = given.select("id", *[(F.col(c) if c in given.columns else F.lit(None)).cast(types[c]).alias(c) for c in columns], "created_at", "updated_at")
+    order = F.struct(F.col("is_deactivation").cast("int").alias("kind"), "row_number", F.xxhash64(*columns).alias("values"))
+    return merge_by_key(wide, "npi", columns, as_of, patch_cols=DATE_COLS, order_col="_seq", source=lines.withColumn("_seq", order), patch_flag="is_deactivation")
+
+
+def in_groups(registry: DataFrame) -> DataFrame:
+    """The wide registry with names, addresses and other repeated columns as lists."""
+    names = registry.columns[registry.columns.index("provider_last_name_legal_name") : registry.columns.index("provider_credential_text") + 1]
+    groups = {"provider_name": names} | {group: [c for c in registry.columns if group in c] for group in GROUPS}
+    group_of = {column: group for group, members in groups.items() for column in members}
+    shown = dict.fromkeys(group_of.get(c, c) for c in registry.columns if c not in ("created_at", "updated_at"))
+    return registry.select(*[F.array(*[F.col(c).cast("string") for c in groups[name]]).alias(name) if name in groups else name for name in shown])
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def load_wide_registry_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Write the registry in full width after the monthly release, and return it in groups of columns."""
+    loaded = load_wide_registry(source(spark, root, "provider_registry"), source(spark, root, "provider_release"), as_of or now_as_of())
+    return in_groups(run_store(spark, "load_wide_registry").write(loaded, "provider_registry"))
+
+
 def load_full_release_job(spark: SparkSession, root: str) -> DataFrame:
     return load_full_release(source(spark, root, "provider_release"))
 

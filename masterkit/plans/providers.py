@@ -7,7 +7,7 @@ in ledger order; inside a file, upserts before deactivations, each by line numbe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -210,6 +210,30 @@ def load_counts(registry: DataFrame, ordered: DataFrame, files: DataFrame) -> Da
     )
 
 
+def provider_history(registry: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Every version of each provider's data: its registry row, then one for each file that changes it.
+
+    ``started_by`` is the file that began a version (NULL for the registry row), ``ended_by`` the one that began the next (NULL
+    for the current one). Each provider's rows of a file are reduced to its last update and last deactivation first, so a
+    provider has at most one row for each file when its versions are put in order.
+    """
+    update, off = ~F.col("is_deactivation"), F.col("is_deactivation")
+    data, dates, order = F.struct(*REGISTRY_DATA_COLS[1:]), F.struct(*DATE_COLS), F.struct("row_number", F.xxhash64(*REGISTRY_DATA_COLS))
+    steps = ordered.where(F.col("npi").isNotNull()).groupBy("npi", "_file_order", "source_url").agg(
+        F.max_by(F.when(update, data), F.when(update, order)).alias("update"), F.max_by(F.when(off, dates), F.when(off, order)).alias("off"))
+    start = registry.groupBy("npi").agg(F.min_by(data, "id").alias("update")).select("npi", F.lit(None).cast(steps.schema["_file_order"].dataType).alias("_file_order"), "update")
+    steps = steps.unionByName(start, allowMissingColumns=True)
+
+    by_file = Window.partitionBy("npi").orderBy("_file_order")  # NULL, the registry row, comes first
+    steps = steps.withColumn("updates", F.count("update").over(by_file)).where("updates > 0")
+    since_update = Window.partitionBy("npi", "updates").orderBy("_file_order")
+    steps = steps.withColumn("data", F.last("update", True).over(by_file)).withColumn("off", F.last("off", True).over(since_update))
+    values = [F.when(F.col("off").isNotNull(), F.col(f"off.{c}")).otherwise(F.col(f"data.{c}")).alias(c) if c in DATE_COLS else F.col(f"data.{c}") for c in REGISTRY_DATA_COLS[1:]]
+    states = steps.select("npi", "_file_order", "source_url", F.struct(*values).alias("state"))
+    states = states.withColumn("before", F.lag("state").over(by_file)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return states.select("npi", F.row_number().over(by_file).alias("version"), F.col("source_url").alias("started_by"), F.lead("source_url").over(by_file).alias("ended_by"), "state.*")
+
+
 def bulk_load(registry: DataFrame, ordered: DataFrame, as_of: str) -> DataFrame:
     """Initial bulk load: an existing npi always wins; each new npi takes its first row, ids in source order."""
     ups = ordered.where(~F.col("is_deactivation") & F.col("npi").isNotNull()).withColumn("_seq", _seq())
@@ -296,6 +320,11 @@ def load_providers_job(spark: SparkSession, root: str, as_of: str | None = None,
     return project(result, REGISTRY_COLUMNS)
 
 
+def provider_history_job(spark: SparkSession, root: str) -> DataFrame:
+    registry, _, ordered = _ordered_feed(spark, root)
+    return provider_history(registry, ordered)
+
+
 def upsert_providers_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     registry, _, ordered = _ordered_feed(spark, root)
     out = upsert_providers(registry, ordered, as_of or now_as_of())
