@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from masterkit.llm import fingerprints, ranked_search, vector_codes
+from masterkit.llm import fingerprints, ranked_search, repeated_paragraphs, vector_codes
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -133,3 +133,26 @@ def test_search_equals_plain_scores(docs, spark, monkeypatch):
         rows = ranked_search.ranked_documents(docs.repartition(3), items, top=3).collect()
         assert {(r["item"]["rank"], r["rank"], r["doc_id"], r["score"]) for r in rows} == want and len(rows) == len(want)
     assert ranked_search.ranked_documents(docs.where("false"), items).count() == ranked_search.ranked_documents(docs, items.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("compared_at_once", [1, 20_000])
+def test_repeated_runs_equal_a_plain_count(spark, compared_at_once):
+    rng = random.Random(9)
+    passages = [[f"w{rng.randrange(40)}" for _ in range(n)] for n in (6, 9, 15, 30)]
+    rows = [(None, "a b " * 9)]
+    for i in range(40):
+        words = [w for _ in range(rng.randrange(5)) for w in (rng.choice(passages) if rng.random() < 0.6 else [f"é{rng.randrange(10**6)}"])]
+        rows.append((i // 2, "\n ".join(words).upper() if i % 7 == 0 else " ".join(words)))
+    runs, first = collections.defaultdict(list), {}
+    for number, (doc, text) in enumerate(rows):
+        words = [(m[0].lower(), m.start(), m.end()) for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
+        for at in range(len(words) - 7):
+            runs[tuple(w for w, _, _ in words[at : at + 8])].append((-1 if doc is None else doc, at, number, words[at][1], words[at + 7][2]))
+    want = collections.Counter()
+    for places in runs.values():
+        if len(places) > 1:
+            for doc, at, _, start, end in places:
+                want.update((doc, p, (doc, at) != min(places)[:2]) for p in range(start, end))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(-1 if r.doc_id is None else r.doc_id, p, r.removed) for r in repeated_paragraphs.repeated_runs(table, 8, compared_at_once).collect() for p in range(r.start, r.end)}
+    assert got == set(want) and len(got) > 300
