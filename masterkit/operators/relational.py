@@ -198,16 +198,6 @@ def remap_foreign_key(df: DataFrame, col: str, crosswalk: DataFrame, new_col: st
     return out.drop("_old", "_new", "_mapped")
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Stack frames by column name; columns absent from a frame are NULL."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """``UNION``: stack by name, then keep distinct rows."""
-    return a.unionByName(b).distinct()
-
-
 def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named table with its row count, from a single union of one-row aggregates."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]

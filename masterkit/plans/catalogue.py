@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from masterkit.functions.accents import strip_accents
 from masterkit.functions.scalars import contains_ci, match_key
+from masterkit.operators.clean import project_with_defaults
 from masterkit.operators.edits import texts_within
 from masterkit.operators.ids import assign_ids, max_id
 from masterkit.operators.relational import concat_distinct, count_rows, remap_foreign_key, skew_safe_join
@@ -167,9 +168,11 @@ def rewrite_links(links: DataFrame, crosswalk: DataFrame, as_of: str, creator_id
     ``links`` has the rows of all tables, told apart by ``link_table``. Ids without a pair stay, NULL ones too. Snapshots count
     as made by the migration; other links keep their creator if they have one.
     """
-    creator = F.when(F.col("link_table") == SNAPSHOT_LINKS, F.lit(creator_id)).otherwise(F.coalesce("creator_id", F.lit(creator_id)))
-    stamps = {"creator_id": creator, "created_at": F.coalesce("created_at", as_of_ts(as_of)), "updater_id": F.lit(creator_id), "updated_at": as_of_ts(as_of)}
-    return remap_foreign_key(links, "product_id", crosswalk).withColumns(stamps)
+    own_creator = F.when(F.col("link_table") != SNAPSHOT_LINKS, F.col("creator_id"))
+    pointed = remap_foreign_key(links, "product_id", crosswalk).withColumn("creator_id", own_creator)
+    return project_with_defaults(
+        pointed, {c: c for c in links.columns}, defaults={"creator_id": F.lit(creator_id), "created_at": as_of_ts(as_of)},
+        constants={"updater_id": F.lit(creator_id), "updated_at": as_of_ts(as_of)})
 
 
 def extend_catalogue(products: DataFrame, concepts: DataFrame, edges: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from masterkit.functions.scalars import blank_to_null, normalize_date, parse_bool, parse_int
-from masterkit.operators.clean import GENERIC, apply_column_rules, clean_headers, drop_columns, rename_columns
+from masterkit.functions.scalars import blank_to_null, normalize_date, normalize_datetime, parse_bool, parse_int
+from masterkit.operators.clean import GENERIC, apply_column_rules, apply_to_all_columns, clean_headers, drop_columns, rename_columns
 from masterkit.plans.common import run_store, source
 from masterkit.session import as_of_ts, now_as_of
 from masterkit.sources.readers import PANDAS_NULL_TOKENS, read_delimited
@@ -36,8 +36,8 @@ def clean_files(spark: SparkSession, paths, out_path: str, sep: str = ",", encod
 
 
 def typed_rules(schema: T.StructType) -> dict[str, Callable[[Column], Column]]:
-    """Converters per target column: dates as month/day/year or ISO text, integers via ``parse_int``, booleans
-    via ``parse_bool``, timestamps and decimals by cast; a failure gives NULL."""
+    """Converters per target column: dates and timestamps as month/day/year or ISO text, integers via ``parse_int``, booleans
+    via ``parse_bool``, decimals by cast; a failure gives NULL."""
     rules = {}
     for f in schema.fields:
         t = f.dataType
@@ -47,18 +47,21 @@ def typed_rules(schema: T.StructType) -> dict[str, Callable[[Column], Column]]:
             rules[f.name] = lambda c, t=t: parse_int(c).try_cast(t)
         elif isinstance(t, T.BooleanType):
             rules[f.name] = lambda c: F.coalesce(parse_bool(c), F.lit(False))
+        elif isinstance(t, (T.TimestampType, T.TimestampNTZType)):
+            rules[f.name] = lambda c, t=t: normalize_datetime(c).try_cast(t)
         elif not isinstance(t, T.StringType):
             rules[f.name] = lambda c, t=t: c.try_cast(t)
     return rules
 
 
-def load_typed(spark: SparkSession, paths, schema: T.StructType, as_of: str, sep: str = ",", multiline: bool = True) -> DataFrame:
+def load_typed(spark: SparkSession, paths, schema: T.StructType, as_of: str, sep: str = ",", multiline: bool = True,
+               every_value: list[Callable[[Column], Column]] | None = None) -> DataFrame:
     """Load raw delimited release files into a typed table layout, binding by cleaned header name, with audit stamps.
 
-    Columns of ``schema`` absent from the files are NULL; ``created_at``/``updated_at`` are the run timestamp.
+    The functions ``every_value`` run over all text first. Columns of ``schema`` absent from the files are NULL; ``created_at``/``updated_at`` are the run timestamp.
     """
     raw = clean_headers(read_delimited(spark, paths, sep, multiline=multiline).drop("_source_file", "_block"))
-    typed = apply_column_rules(raw, typed_rules(schema))
+    typed = apply_column_rules(apply_to_all_columns(raw, every_value or []), typed_rules(schema))
     cols = []
     for f in schema.fields:
         if f.name in ("created_at", "updated_at"):

@@ -100,15 +100,6 @@ def _with_source(df: DataFrame, null_tokens) -> DataFrame:
     return out
 
 
-def read_pinned(df: DataFrame, columns: list[str], numeric: dict[str, str] | None = None) -> DataFrame:
-    """Keep only the wanted columns of an all-string frame; identifiers stay text, ``numeric`` columns are cast."""
-    numeric = numeric or {}
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"columns not in the input: {missing}")
-    return df.select(*[F.col(c).try_cast(numeric[c]).alias(c) if c in numeric else F.col(c) for c in columns])
-
-
 def _zip_rows(batches: Iterator[pd.DataFrame], member_pattern: str, exclude: str | None, columns: list[str]) -> Iterator[pd.DataFrame]:
     wanted = re.compile(member_pattern)
     skip = re.compile(exclude) if exclude else None
