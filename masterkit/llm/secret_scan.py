@@ -9,6 +9,7 @@ vocabulary shortens the words.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,9 +46,16 @@ def secret_spans(text: str, tokenizer: ColumnTokenizer, chars_per_token: float)
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(spans)
+    starts, ends = [], []  # of the known spans, overlapping ones as one
+    for start, _, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for m in CANDIDATE.finditer(text):
-        if HARMLESS.fullmatch(m[0]) or any(start < m.end() and m.start() < end for start, _, end in known):
+        before = bisect_left(starts, m.end())
+        if HARMLESS.fullmatch(m[0]) or (before and m.start() < ends[before - 1]):
             continue
         if len(m[0]) < chars_per_token * len(tokenizer.encode(m[0])) and not is_name(m[0], tokenizer, chars_per_token):
             spans.append((m.start(), 3, m.end()))
