@@ -53,13 +53,22 @@ def block_counts(table: pa.Table) -> tuple[np.ndarray, ...]:
     return keys, counts, at[: len(words)], at[len(words) :], owner
 
 
+PACKED = ("high", "low", "counts", "high_counts")
+
+
 def packed(keys: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    """Sorted keys and counts as bytes; the high halves of the keys hardly change and compress well."""
-    return {"high": (keys >> np.uint64(32)).astype(np.uint16).tobytes(), "low": keys.astype(np.uint32).tobytes(), "counts": counts.astype(np.uint32).tobytes()}
+    """Sorted keys and 64-bit counts as bytes, cut into halves: the high halves of keys hardly change, and those of counts are
+    left out if there are none."""
+    high_counts = (counts.astype(np.uint64) >> np.uint64(32)).astype(np.uint32)
+    halves = ((keys >> np.uint64(32)).astype(np.uint16), keys.astype(np.uint32), counts.astype(np.uint64).astype(np.uint32), high_counts if high_counts.any() else high_counts[:0])
+    return {name: half.tobytes() for name, half in zip(PACKED, halves, strict=True)}
 
 
-def unpacked(high: bytes, low: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return (np.frombuffer(high, np.uint16).astype(np.uint64) << np.uint64(32)) | np.frombuffer(low, np.uint32), np.frombuffer(counts, np.uint32)
+def unpacked(high: bytes, low: bytes, counts: bytes, high_counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    whole = np.frombuffer(counts, np.uint32).astype(np.int64)
+    if high_counts:
+        whole += np.frombuffer(high_counts, np.uint32).astype(np.int64) << 32
+    return (np.frombuffer(high, np.uint16).astype(np.uint64) << np.uint64(32)) | np.frombuffer(low, np.uint32), whole
 
 
 def vocabulary_totals(docs: DataFrame) -> tuple[int, int]:
@@ -97,11 +106,11 @@ def score_texts(docs: DataFrame, learn: Column, backoff: float = 0.8, block_byte
         shards = 1 << shard_bits
         cuts = np.searchsorted(keys, np.arange(shards + 1, dtype=np.uint64) << np.uint64(KEY_BITS - shard_bits))
         rows = [{"shard": i, "block": table.column("block")[0].as_py(), **packed(keys[a:b], counts[a:b])} for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-        return pa.Table.from_pylist(rows, pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("high", pa.binary()), ("low", pa.binary()), ("counts", pa.binary())]))
+        return pa.Table.from_pylist(rows, pa.schema([("shard", pa.int32()), ("block", pa.int32()), *((name, pa.binary()) for name in PACKED)]))
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
         """Sum a shard's counts over all blocks; each block gets those that differ from its own."""
-        asked = [unpacked(*row) for row in zip(group.high, group.low, group.counts, strict=True)]
+        asked = [unpacked(*row) for row in zip(*(group[name] for name in PACKED), strict=True)]
         keys, at = np.unique(np.concatenate([k for k, _ in asked]), return_inverse=True)
         totals = np.bincount(at, weights=np.concatenate([c for _, c in asked])).astype(np.int64)
         rows, start = [], 0
@@ -117,7 +126,7 @@ def score_texts(docs: DataFrame, learn: Column, backoff: float = 0.8, block_byte
             return pa.table({f.name: pa.array([], f.type) for f in result})
         keys, counts, word, pair, owner = block_counts(texts)
         counts = counts.astype(np.float64)
-        for row in zip(*(answers.column(c).to_pylist() for c in ("high", "low", "counts")), strict=True):
+        for row in zip(*(answers.column(c).to_pylist() for c in PACKED), strict=True):
             asked, totals = unpacked(*row)
             counts[np.searchsorted(keys, asked)] = totals
         seen = counts[word]
@@ -131,6 +140,6 @@ def score_texts(docs: DataFrame, learn: Column, backoff: float = 0.8, block_byte
         return pa.Table.from_arrays([texts.column("doc_id"), texts.column("learn"), *map(pa.array, per_text)], schema=result)
 
     result = pa.schema([("doc_id", pa.int64()), ("learn", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    questions = blocked.groupBy("block").applyInArrow(ask, "shard int, block int, high binary, low binary, counts binary")
-    answers = questions.groupBy("shard").applyInPandas(answer, "block int, high binary, low binary, counts binary")
+    questions = blocked.groupBy("block").applyInArrow(ask, "shard int, block int, high binary, low binary, counts binary, high_counts binary")
+    answers = questions.groupBy("shard").applyInPandas(answer, "block int, high binary, low binary, counts binary, high_counts binary")
     return blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
