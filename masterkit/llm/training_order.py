@@ -27,6 +27,13 @@ NUMBERS = TASKS * PER_TASK
 HALF_BITS = 25
 
 
+def first_number(task: int, made: int, count: int) -> int:
+    """The number of a task's next sequence. Numbers of different tasks never meet, so there is a limit to both."""
+    if task >= TASKS or made + count > PER_TASK:
+        raise ValueError(f"sequences are numbered for up to {TASKS} tasks of {PER_TASK}; give the documents {'fewer' if task >= TASKS else 'more'} partitions")
+    return task * PER_TASK + made
+
+
 def feistel(numbers: np.ndarray, key: int, rounds: int = 4, limit: int = NUMBERS, half_bits: int = HALF_BITS) -> np.ndarray:
     """A keyed permutation of the numbers below ``limit``, which is at most ``4 ** half_bits``."""
     out, half = numbers.astype(np.uint64), np.uint64(half_bits)
@@ -65,7 +72,7 @@ def token_sequences(docs: DataFrame, key: int, sequence_tokens: int, tokenizer_d
             full[: stops[-1]] = ids[: stops[-1]]
             width = 2 * sequence_tokens
             binary = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), count, [None, pa.py_buffer(full.tobytes())]).cast(pa.binary())
-            tickets = feistel(task * PER_TASK + made + np.arange(count), key)
+            tickets = feistel(first_number(task, made, count) + np.arange(count), key)
             made += count
             return pa.RecordBatch.from_arrays(
                 [pa.array(tickets), pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(last - first)]).astype(np.int32)), members), pa.array((stops - starts).astype(np.int64)), binary],

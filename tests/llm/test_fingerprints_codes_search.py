@@ -4,12 +4,13 @@ import collections
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 import xxhash
 
-from masterkit.llm import fingerprints, ranked_search, repeated_paragraphs, vector_codes
+from masterkit.llm import fingerprints, language_model, ranked_search, repeated_paragraphs, secret_scan, training_order, vector_codes
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -156,3 +157,40 @@ def test_repeated_runs_equal_a_plain_count(spark, compared_at_once):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     got = {(-1 if r.doc_id is None else r.doc_id, p, r.removed) for r in repeated_paragraphs.repeated_runs(table, 8, compared_at_once).collect() for p in range(r.start, r.end)}
     assert got == set(want) and len(got) > 300
+
+
+def test_secrets_of_a_long_text_full_of_ids_take_seconds():
+    # Made-up ids and a made-up key.
+    class Shortener:
+        """A vocabulary that shortens nothing."""
+
+        def encode(self, text):
+            return text
+
+    rng = random.Random(1)
+    line = [f"{rng.getrandbits(80):020x} /srv/data/Part{i % 90:02d}/q7Zk2+Xv9LmT4bRw8NcY1sDf6 " for i in range(120_000)]
+    start = time.monotonic()
+    spans = secret_scan.secret_spans("".join(line), Shortener(), 1.9)
+    assert time.monotonic() - start < 30
+    assert collections.Counter(kind for _, kind, _ in spans) == {2: len(line), 3: len(line)}
+
+
+def test_candidates_touching_known_secrets_are_left_out():
+    text = "token=abcdefghijkl0123456789abcdef0123 0123456789abcdef_q7Zk2+Xv9LmT4bRw q7Zk2+Xv9LmT4bRw8NcY1sDf6"
+    known = [(m.start(), kind, m.end()) for kind, shape in enumerate((secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX)) for m in shape.finditer(text)]
+    found = [(m.start(), 3, m.end()) for m in secret_scan.CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, _, b in known)]
+    assert len(found) == 1 and secret_scan.secret_spans(text, type("Shortener", (), {"encode": staticmethod(list)}), 1.9) == sorted(known + found)
+
+
+def test_counts_beyond_32_bits_travel_whole():
+    keys, counts = np.array([2, 5 << 40, 7 << 41], np.uint64), np.array([3, 2**32 + 1, 2**40], np.int64)
+    for some in (counts, counts[:1].repeat(3)):
+        got = language_model.unpacked(*language_model.packed(keys, some).values())
+        assert got[0].tolist() == keys.tolist() and got[1].tolist() == some.tolist()
+
+
+def test_sequence_numbers_never_meet():
+    assert training_order.first_number(3, 5, 1) == 3 * training_order.PER_TASK + 5
+    for task, made in ((training_order.TASKS, 0), (0, training_order.PER_TASK)):
+        with pytest.raises(ValueError, match="partitions"):
+            training_order.first_number(task, made, 1)
