@@ -9,6 +9,7 @@ import time
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from masterkit.llm import fingerprints, language_model, ranked_search, repeated_paragraphs, secret_scan, training_order, vector_codes
 
@@ -189,8 +190,8 @@ def test_counts_beyond_32_bits_travel_whole():
         assert got[0].tolist() == keys.tolist() and got[1].tolist() == some.tolist()
 
 
-def test_sequence_numbers_never_meet():
-    assert training_order.first_number(3, 5, 1) == 3 * training_order.PER_TASK + 5
-    for task, made in ((training_order.TASKS, 0), (0, training_order.PER_TASK)):
-        with pytest.raises(ValueError, match="partitions"):
-            training_order.first_number(task, made, 1)
+def test_repeated_rows_spread_over_the_shards(spark, tmp_path):
+    docs = spark.range(3000).select(F.lit(1).alias("doc_id"), F.lit("one row many times").alias("text"))
+    index = training_order.write_shards(docs, str(tmp_path), sequence_tokens=8, shards=4)
+    sizes = [r["count"] for r in index.groupBy("shard").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.3 * min(sizes)
