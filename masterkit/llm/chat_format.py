@@ -1,7 +1,7 @@
 """Format conversations as training texts of a limited length, with the parts to learn from marked.
 
-Running sums of turn tokens cut a conversation into windows of whole turns. Every window starts with the system turn,
-then repeats the last turns before it up to a limit, then has its own turns. Only an assistant's text in its own window
+Running sums of turn tokens cut a conversation into windows of whole turns, each as full as its turns allow. Every window
+starts with the system turn, then repeats the last turns before it up to a limit, then has its own turns. Only an assistant's text in its own window
 counts for the loss, so each is learnt from once.
 
 A turn is written ``<|turn|>role<|text|>...<|end|>``, a repeated one ``<|again|>role...``. Only a ``<|`` can start a mark;
@@ -30,15 +30,14 @@ def rough_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}\p{M}]+|\p{N}+|[^\s\p{L}\p{M}\p{N}]")).cast("long")
 
 
-def with_positions(turns: DataFrame, room: Column) -> DataFrame:
-    """Number the turns of each conversation (``place``) and add running sums of ``tokens`` (``until``) and of turns that
-    take over half of ``room`` (``longs``).
+def with_positions(turns: DataFrame) -> DataFrame:
+    """Number the turns of each conversation (``place``) and add running sums of ``tokens`` (``until``).
 
     Sums run within blocks of turns and over the blocks' totals, so that one huge conversation is not one task's work.
     """
-    turns = turns.withColumn("long", (F.col("tokens") * 2 > room).cast("long")).withColumn("block", F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(-(2**40))))
+    turns = turns.withColumn("block", F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(-(2**40))))
     inside = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    sums = {"place": F.lit(1).cast("long"), "until": F.col("tokens"), "longs": F.col("long")}
+    sums = {"place": F.lit(1).cast("long"), "until": F.col("tokens")}
     before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = turns.groupBy("conv_id", "block").agg(*[F.sum(v).alias(f"{k}_sum") for k, v in sums.items()])
     blocks = blocks.select(F.col("conv_id").alias("b_conv"), F.col("block").alias("b_block"), *[F.coalesce(F.sum(f"{k}_sum").over(before), F.lit(0)).alias(f"{k}_before") for k in sums])
@@ -47,6 +46,33 @@ def with_positions(turns: DataFrame, room: Column) -> DataFrame:
     return joined.select(*turns.columns, *[(F.col(f"{k}_here") + F.col(f"{k}_before")).alias(k) for k in sums]).drop("block")
 
 
+def with_windows(placed: DataFrame, budget: int, history: int) -> DataFrame:
+    """Add ``window``, the place of the first turn of each turn's window.
+
+    A window takes turns as long as they fit beside the turns that it repeats. Blocks of turns are cut on their own.
+    """
+    placed = placed.withColumn("block", F.floor((F.col("place") - 1) / BLOCK_TURNS))
+    start = F.col("until") - F.col("tokens")
+    block = Window.partitionBy("conv_id", "block").orderBy(start)
+    repeated = start - F.min(start).over(block.rangeBetween(-history, 0))
+    # At the start of a block, the turns to repeat are in the one before.
+    repeated = F.when((F.col("block") > 0) & (start - F.min(start).over(block) < history), history).otherwise(repeated)
+    sizes = placed.select("conv_id", "block", "room", F.struct("place", "until", "tokens", repeated.cast("long").alias("repeated")).alias("turn"))
+    sizes = sizes.groupBy("conv_id", "block", "room").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+
+    def add(done, turn):
+        lead = F.when(turn["repeated"] + turn["tokens"] <= F.col("room"), turn["repeated"]).otherwise(0)
+        new = F.struct(
+            (turn["until"] - turn["tokens"] - lead).alias("base"), F.when(turn["place"] == 1, F.lit(budget).cast("long")).otherwise(F.col("room")).alias("room"),
+            F.concat(done["windows"], F.array(turn["place"])).alias("windows"))
+        return F.when(turn["until"] - done["base"] <= done["room"], done).otherwise(new)
+
+    none = F.struct(F.lit(0).cast("long").alias("base"), F.lit(-1).cast("long").alias("room"), F.array().cast("array<bigint>").alias("windows"))
+    cuts = sizes.select(F.col("conv_id").alias("c_conv"), F.col("block").alias("c_block"), F.aggregate("turns", none, add, lambda done: done["windows"]).alias("windows"))
+    joined = placed.join(cuts, F.col("conv_id").eqNullSafe(F.col("c_conv")) & (F.col("block") == F.col("c_block")))
+    return joined.withColumn("window", F.array_max(F.filter("windows", lambda w: w <= F.col("place")))).drop("c_conv", "c_block", "block", "windows")
+
+
 def format_chats(turns: DataFrame, budget: int = 2048, history: int = 512, tokens=rough_tokens) -> DataFrame:
     """One row for each window: ``conv_id``, ``window`` (number of its first own turn), ``formatted``, and ``loss``, the spans
     of ``formatted`` to learn from (code points, end exclusive).
@@ -62,18 +88,17 @@ def format_chats(turns: DataFrame, budget: int = 2048, history: int = 512, token
     first = first.select(F.col("conv_id").alias("f_conv"), "n_turns", F.when(system, F.col("first.text")).alias("system"), F.when(system, F.col("first.tokens")).otherwise(0).alias("system_tokens"))
     known = turns.join(first, F.col("conv_id").eqNullSafe(F.col("f_conv"))).drop("f_conv")
 
-    room = F.greatest(F.lit(budget - history) - F.col("system_tokens"), F.lit(max(2, budget // 4)))
-    placed = with_positions(known, room)
-    # Turns of at most half the room that start in the same half never sum to more than the room.
-    half = F.floor((F.col("until") - F.col("tokens")) * 2 / room)
-    own = Window.partitionBy("conv_id", "longs", "long", "half")
-    placed = placed.withColumn("half", F.when(F.col("long") == 1, 0).otherwise(half)).select(
-        "*", F.min("place").over(own).alias("window"), (F.max("place").over(own) + 1).alias("next"), F.max("until").over(own).alias("window_until"))
+    room = F.greatest(F.lit(budget) - F.col("system_tokens"), F.lit(budget // 4)).cast("long")
+    own = Window.partitionBy("conv_id", "window")
+    placed = with_windows(with_positions(known.withColumn("room", room)), budget, history).select(
+        "*", (F.max("place").over(own) + 1).alias("next"), F.max("until").over(own).alias("window_until"))
     again = (F.col("window_until") - F.col("until") + F.col("tokens") <= history) & (F.col("next") <= F.col("n_turns")) & ~(F.col("system").isNotNull() & (F.col("place") == 1))
     uses = F.array(F.struct(F.col("window").alias("window"), F.lit(False).alias("again")), F.when(again, F.struct(F.col("next").alias("window"), F.lit(True).alias("again"))))
     used = placed.withColumn("use", F.explode(F.array_compact(uses)))
     parts = used.groupBy("conv_id", "use.window").agg(
-        F.sort_array(F.collect_list(F.struct("place", F.col("use.again").alias("again"), "role", "text"))).alias("parts"), F.first("system").alias("system"))
+        F.sort_array(F.collect_list(F.struct("place", F.col("use.again").alias("again"), "role", "text"))).alias("parts"), F.first("system").alias("system"), (F.sum("tokens") <= F.first("room")).alias("fits"))
+    # A turn that leaves no room for repeated ones stands without them.
+    parts = parts.withColumn("parts", F.when(F.col("fits"), F.col("parts")).otherwise(F.filter("parts", lambda p: ~p["again"])))
     kept = F.when((F.col("window") > 1) & F.col("system").isNotNull(), F.array(F.struct(F.lit(0).cast("long").alias("place"), F.lit(True).alias("again"), F.lit("system").alias("role"), F.col("system").alias("text"))))
     parts = parts.withColumn("parts", F.concat(F.coalesce(kept, F.slice("parts", 1, 0)), "parts"))
 
