@@ -20,6 +20,7 @@ from masterkit.llm.storage import broadcast_if_small, stored
 from masterkit.llm.textbytes import SpanHasher, Texts, lower_ascii, mix, pieces, shingle_hashes, word_spans
 
 GROUP_TEXTS = 512
+HEAVY_KEYS = 1000
 SIGNED_BYTES = 1 << 19  # short texts take many darts for their size
 
 
@@ -164,13 +165,19 @@ def components(links: DataFrame) -> DataFrame:
     """``key`` and ``class_key``, the least key of its component, for every key in ``links`` (``a``, ``b``).
 
     Alternates two steps until nothing changes: every greater neighbour moves to the least neighbour, then every lesser one
-    does. Each shortens paths while the number of links stays bounded; all of it runs as joins and grouped minima.
+    does. Each shortens paths while the number of links stays bounded; all of it runs as joins and grouped minima. Keys with
+    more than one in ``HEAVY_KEYS`` of all link ends, of which there are fewer than that, are looked up by broadcast, so that
+    the links of a large class stay spread over the tasks.
     """
     edges, before = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), "links"), None
+    ends = 2 * edges.count()
     while True:
         both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct()
+        least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"), F.count("*").alias("n")), "least-neighbours")
+        heavy = F.broadcast(least.where(F.col("n") * HEAVY_KEYS > ends))
+        greater = both.where("v > u")
+        moved = greater.join(heavy, "u").union(greater.join(heavy, "u", "left_anti").join(least, "u"))
+        large = moved.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u")
         small = small.select(F.col("v").alias("u"), F.col("m").alias("v")).union(small.select("u", F.col("m").alias("v"))).where("u != v").distinct()
@@ -178,7 +185,7 @@ def components(links: DataFrame) -> DataFrame:
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before:
             return stored(edges.select(F.col("u").alias("key"), F.col("v").alias("class_key")).union(edges.select("v", "v").distinct()), "classes")
-        before = now
+        before, ends = now, 2 * now[0]
 
 
 def text_key(text):
