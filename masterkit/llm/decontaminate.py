@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from masterkit.llm.storage import broadcast_if_small, stored
+from masterkit.llm.storage import broadcast_if_small, numbered_rows, stored
 
 WINDOW = 7
 SHORT = 2 * WINDOW - 1
@@ -104,6 +104,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.7)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows without a ``doc_id`` cannot be looked up and stay."""
-    leaked = stored(contaminated(docs, benchmark, **options).select("doc_id").distinct(), "leaked-documents")
-    return docs.join(broadcast_if_small(leaked), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that hold a benchmark item.
+
+    Rows are told apart by a number that is stored with them, so a clean row stays if it shares its ``doc_id`` with another, and
+    a row without one goes if it holds an item. NULL and empty texts stay; an empty table stays empty.
+    """
+    rows = numbered_rows(docs)
+    found = contaminated(rows.select(F.col("row_number").alias("doc_id"), "row.text"), benchmark, **options)
+    leaked = stored(found.select(F.col("doc_id").alias("row_number")).distinct(), "leaked-rows")
+    return rows.join(broadcast_if_small(leaked), "row_number", "left_anti").select("row.*")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masterkit.llm.similar_texts import similar_classes, text_key
-from masterkit.llm.storage import broadcast_if_small, stored
+from masterkit.llm.storage import broadcast_if_small, numbered_rows, stored
 
 
 def class_members(docs: DataFrame, ids: list[str], similarity: float = 0.8, width: int = 5) -> DataFrame:
@@ -37,7 +37,7 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
 
     Rows are told apart by a number that is stored with them, so neither repeated nor missing ids matter.
     """
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row_number"), F.struct(*[docs[c] for c in docs.columns]).alias("row")), "numbered-documents")
+    rows = numbered_rows(docs)
     members = class_members(rows.select("row_number", "row.doc_id", "row.text"), ["doc_id", "row_number"], **options)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number")
     first = members.where("class_key IS NOT NULL").groupBy("class_key").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")

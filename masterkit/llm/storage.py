@@ -23,6 +23,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered_rows(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` as ``row``, stored with a ``row_number`` that tells them apart, whatever ids they have."""
+    return stored(df.select(F.monotonically_increasing_id().alias("row_number"), F.struct(*[df[c] for c in df.columns]).alias("row")), "numbered-rows")
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Hint a broadcast of ``df`` (narrow, stored rows) if it has at most ``max_rows`` rows; else leave it to a shuffle join."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
