@@ -1,6 +1,7 @@
 """Plan shape: no Cartesian products or nested-loop joins, and filters and projections reach the scans."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from masterkit.plans import catalogue as C
 from masterkit.plans import devices as D
@@ -45,3 +46,15 @@ def test_indication_fan_out_is_spread_by_key(spark, sf001):
     text = plan_text(G.refresh_drugs(*G._sources(spark, sf001)))
     assert any("SortMergeJoin" in line and "LeftOuter" in line for line in text.splitlines())
     assert not any("BroadcastHashJoin" in line and "LeftOuter" in line and "_rk" in line for line in text.splitlines())
+
+
+def test_large_product_master_is_not_broadcast(spark, tmp_path):
+    # 120,000 pairs of names that take little room as a file.
+    number = F.floor(F.col("id") / 400)
+    pairs = spark.range(120_000).select((F.col("id") + 1).alias("master_id"), F.lit("Drug").alias("master_type"),
+                                        F.concat(F.lit("P"), F.col("id") % 400).alias("proprietaryname"), F.concat(F.lit("N"), number).alias("nonproprietaryname"))
+    pairs.write.parquet(str(tmp_path / "pairs"))
+    known = spark.read.parquet(str(tmp_path / "pairs"))
+    drugs = spark.createDataFrame([(1, None, "p7", "n0", None)], "id long, master_id long, proprietaryname string, nonproprietaryname string, updated_at timestamp_ntz")
+    filled = G.backfill_master_id(drugs.union(drugs), known, "2024-02-01 00:00:00")
+    assert "merge" in filled._jdf.queryExecution().analyzed().toString() and [r.master_id for r in filled.collect()] == [8, 8]
