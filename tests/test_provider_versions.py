@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from masterkit.operators.edits import texts_within
+from masterkit.operators.edits import LONG, texts_within
 from masterkit.plans import catalogue, full_release
 from masterkit.plans import providers as P
 from masterkit.plans.common import source
@@ -77,6 +77,21 @@ def test_close_texts_are_found_at_any_length(spark, edits):
     assert set(rows) == want and len(rows) == len(want)
 
 
+def test_close_texts_are_found_around_the_length_that_parts_start_from(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    left = [letters[:n] for n in range(LONG - 3, LONG + 5)]
+    right = [change(t) for t in left for change in (lambda t: t[1:-1], lambda t: f"x{t}y", lambda t: t[:9] + "--" + t[11:])]
+    frames = [spark.createDataFrame([(t,) for t in side], "text string") for side in (left, right)]
+    found = {tuple(r) for r in texts_within(*frames).collect()}
+    assert found == {(a, b, distance(a, b)) for a in left for b in right if distance(a, b) <= 2}
+
+
+def test_work_on_close_texts_is_spread_over_tasks(spark):
+    texts = spark.createDataFrame([("abrocin",), ("abrocinn",)], "text string")
+    # Spark merges small partitions into one task, unless their number is set.
+    assert texts_within(texts, texts)._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") >= 2
+
+
 def test_nearest_products_for_names_without_a_match(spark):
     legacy = spark.createDataFrame([(1, "Ábrocin (20 mg) "), (2, "Zolex"), (3, "ABROCINE"), (4, None), (5, "(only this)"), (6, "Solitary")], "id long, name string")
     stored = spark.createDataFrame([(7, "abrocin"), (8, "Abrocinn"), (9, "ZOLEX"), (10, "Abrozin"), (11, None)], "id long, name string")
