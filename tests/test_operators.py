@@ -30,6 +30,18 @@ def test_skew_safe_join_equals_plain_join(spark, lefts, rights, how):
     assert len(tasks) > 3 and tasks.max() < lefts * rights / 2
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_skew_safe_join_compares_each_spelling_once(spark, how):
+    names = ["Ibu", "IBU ", "ibü", "ibu", "Zinc", " ibu", "", None]
+    left = spark.createDataFrame([(i, n) for i, n in enumerate(names * 3)], "lid int, l string").withColumn("lk", F.collate("l", "UNICODE_CI_AI_RTRIM"))
+    right = spark.createDataFrame([(i, n) for i, n in enumerate(["ibu", "Ibü", "IBU", "ibu", " ", None, "Iron"])], "rid int, r string").withColumn("rk", F.collate("r", "UNICODE_CI_AI_RTRIM"))
+    joined = skew_safe_join(left, right, "lk", "rk", how, pairs_per_task=20, left_salt=["lid"], right_salt=["rid"])
+    assert joined.columns == ["lid", "l", "lk", "rid", "r", "rk"]
+    assert collect(joined, ["lid", "rid"]) == collect(left.join(right, left["lk"] == right["rk"], how), ["lid", "rid"])
+    # Rows are hashed, sorted and joined by plain text.
+    assert "collationkey" not in joined._jdf.queryExecution().executedPlan().toString().lower()
+
+
 def test_one_row_per_key_and_flags(spark):
     df = spark.createDataFrame([(3, "A "), (1, "a"), (2, None), (4, None)], "id long, k string")
     out = collect(one_row_per_key(df, [KeyPart("k", "UNICODE_CI_AI_RTRIM")], ["id"], "n"), ["id", "n"])
